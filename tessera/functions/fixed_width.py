@@ -11,15 +11,17 @@ ZERO = "zero"
 def fit_zero(value: Column, width: int) -> Column:
     """Numeric fit: every space becomes 0, the value is zero-filled to
     ``width`` after any leading sign, and the rightmost ``width`` characters
-    are kept. ``'42'`` -> ``00042``, ``'-5'`` -> ``-0005``, ``'1234567'`` -> ``34567``."""
+    are kept. ``'42'`` -> ``00042``, ``'-5'`` -> ``-0005``, ``'1234567'`` -> ``34567``.
+
+    ``value`` should be a column reference; it is read several times.
+    """
     s = F.translate(value, " ", "0")
-    n = F.char_length(s)
-    sign = F.substring(s, 1, 1)
-    pad = F.repeat(F.lit("0"), (F.lit(width) - n).cast("int"))
-    filled = (F.when(n >= F.lit(width), s)
-              .when(sign.isin("+", "-"), F.concat(sign, pad, F.substring(s, 2, 1 << 30)))
-              .otherwise(F.concat(pad, s)))
-    return F.substring(filled, -width, width)
+    zeros = F.lit("0" * width)
+    signed_short = s.rlike("^[+-]") & (F.char_length(s) < F.lit(width))
+    signed = F.concat(F.substring(s, 1, 1),
+                      F.substring(F.concat(zeros, F.substring(s, 2, 1 << 30)), -(width - 1), width - 1)) \
+        if width > 1 else F.substring(s, 1, 1)
+    return F.when(signed_short, signed).otherwise(F.substring(F.concat(zeros, s), -width, width))
 
 
 def fit_text(value: Column, width: int) -> Column:

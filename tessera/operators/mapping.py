@@ -106,20 +106,46 @@ def checked(value: Column, allowed: tuple[str, ...]) -> Column:
     return F.when(value.isin(*allowed), value).otherwise(F.lit(allowed[0]))
 
 
-def checked_value(row: MappingRow, layout: SourceLayout, codes: CodeLists) -> Column:
-    value = formatted_value(row, layout)
-    allowed = codes.codes(row.label)
-    if allowed is None or row.label == IBAN_POOL_FIELD:
-        return value
-    return fit(checked(value, allowed), row.width, row.pad_kind)
+RAW, FORMATTED, CHECKED = "_r", "_f", "_c"
 
 
-def mapped_rows(prepared: DataFrame, layout: SourceLayout, mapping: FieldMapping,
-                keep: list[str], value_of) -> DataFrame:
+def value_col(stage: str, row: MappingRow) -> Column:
+    return F.col(f"{stage}{row.row_no}")
+
+
+def with_values(prepared: DataFrame, layout: SourceLayout, mapping: FieldMapping,
+                codes: CodeLists | None = None) -> DataFrame:
+    """Add, per non-keyword mapping row, the raw value ``_r<n>``, the fitted
+    value ``_f<n>`` and (with ``codes``) the code-checked value ``_c<n>``.
+
+    Each stage is its own projection over column references, which keeps
+    generated code small however wide the mapping is.
+    """
+    rows = [r for r in mapping.rows if r.keyword is None]
+    step = prepared.select("*", *[raw_value(r, layout).alias(f"{RAW}{r.row_no}") for r in rows])
+    step = step.select("*", *[fit(value_col(RAW, r), r.width, r.pad_kind)
+                              .alias(f"{FORMATTED}{r.row_no}") for r in rows])
+    if codes is None:
+        return step
+    out = []
+    for r in rows:
+        allowed = codes.codes(r.label)
+        v = value_col(FORMATTED, r)
+        if allowed is not None and r.label != IBAN_POOL_FIELD:
+            v = fit(checked(v, allowed), r.width, r.pad_kind)
+        out.append(v.alias(f"{CHECKED}{r.row_no}"))
+    return step.select("*", *out)
+
+
+def drop_values(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c[:2] in (RAW, FORMATTED, CHECKED) and c[2:].isdigit()])
+
+
+def mapped_rows(prepared: DataFrame, mapping: FieldMapping, keep: list[str], stage: str) -> DataFrame:
     """Explode to one row per (line, non-keyword mapping row of a present
-    segment): ``row_no`` and ``value_of(row)``."""
+    segment): ``row_no`` and the value of ``stage``."""
     items = [F.when(present(r.target_segment),
-                    F.struct(F.lit(r.row_no).alias("row_no"), value_of(r).alias("value")))
+                    F.struct(F.lit(r.row_no).alias("row_no"), value_col(stage, r).alias("value")))
              for r in mapping.rows if r.keyword is None]
     arr = F.array_compact(F.array(*items))
     return prepared.select(*keep, F.explode(arr).alias("m")).select(*keep, "m.row_no", "m.value")

@@ -267,3 +267,266 @@ def delivery_header_problems(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries whose main carrier cannot head a delivery file."""
     return _headers(Inputs(spark, root)).where(F.col("header").isNull()) \
         .select("delivery_id", "panr", "carrier_id", "company_no", "short_name")
+
+
+# --- mapping -----------------------------------------------------------------------
+
+def _prepared_wide(inp: Inputs) -> DataFrame:
+    return MP.with_presence(inp.wide, inp.layout, inp.mapping)
+
+
+def detect_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Target segments each line needs, in canonical order."""
+    return _prepared_wide(Inputs(spark, root)).select(*LINE_KEY, "segments")
+
+
+def record_length(spark: SparkSession, root: str) -> DataFrame:
+    """Length of each converted record: 1 plus the widths of its segments."""
+    inp = Inputs(spark, root)
+    return _prepared_wide(inp).select(*LINE_KEY,
+                                      MP.record_length_column(inp.mapping).alias("record_length"))
+
+
+def map_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Unformatted value of every non-keyword target field of every line."""
+    inp = Inputs(spark, root)
+    vals = MP.with_values(_prepared_wide(inp), inp.layout, inp.mapping)
+    return MP.mapped_rows(vals, inp.mapping, LINE_KEY, MP.RAW)
+
+
+def format_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every resolved target value fitted to its width."""
+    inp = Inputs(spark, root)
+    vals = MP.with_values(_prepared_wide(inp), inp.layout, inp.mapping)
+    return MP.mapped_rows(vals, inp.mapping, LINE_KEY, MP.FORMATTED)
+
+
+def _coded(inp: Inputs) -> DataFrame:
+    rows = MP.coded_rows(inp.mapping, inp.codes)
+    items = [F.when(MP.present(r.target_segment), F.struct(
+        F.lit(r.row_no).alias("row_no"), F.lit(r.label).alias("field"),
+        MP.value_col(MP.FORMATTED, r).alias("value_before"),
+        MP.value_col(MP.CHECKED, r).alias("value_after"))) for r in rows]
+    if not items:
+        return inp.spark.createDataFrame(
+            [], "file_name string, received_at timestamp, line_no bigint, row_no int, "
+                "field string, value_before string, value_after string")
+    vals = MP.with_values(_prepared_wide(inp), inp.layout, inp.mapping, inp.codes)
+    return (vals.select(*LINE_KEY, F.explode(F.array_compact(F.array(*items))).alias("c"))
+            .select(*LINE_KEY, "c.row_no", "c.field", "c.value_before", "c.value_after"))
+
+
+def enforce_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Coded target values before and after the code-list check."""
+    return _coded(Inputs(spark, root))
+
+
+def code_list_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Per coded field: values checked, values outside the list, distinct bad values."""
+    coded = _coded(Inputs(spark, root))
+    bad = F.col("value_before") != F.col("value_after")
+    per_value = coded.groupBy("field", "value_before").agg(
+        F.count(F.lit(1)).alias("n"), F.max(bad.cast("int")).alias("bad"))
+    return per_value.groupBy("field").agg(
+        F.sum("n").cast("bigint").alias("checked"),
+        F.sum(F.col("n") * F.col("bad")).cast("bigint").alias("violations"),
+        F.sum("bad").cast("bigint").alias("distinct_bad"))
+
+
+def unmapped_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Populated source fields that no mapping row uses, with line counts."""
+    inp = Inputs(spark, root)
+    return MP.unmapped_field_counts(inp.wide, inp.layout, inp.mapping)
+
+
+def generate_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword target fields of each delivery record."""
+    from tessera.operators.convert import ConvertSettings, keyword_value
+    inp = Inputs(spark, root)
+    recs = delivery_records(inp)
+    settings = ConvertSettings(iban_pool=[], address_pool=[])
+    items = [F.when(MP.present(r.target_segment), F.struct(
+        F.lit(r.row_no).alias("row_no"), F.lit(r.keyword).alias("keyword"),
+        keyword_value(r, settings).alias("value")))
+        for r in inp.mapping.rows if r.keyword is not None]
+    return (recs.select(*RECORD_KEY, F.explode(F.array_compact(F.array(*items))).alias("k"))
+            .select(*RECORD_KEY, "k.row_no", "k.keyword", "k.value"))
+
+
+# --- payment start -----------------------------------------------------------------
+
+def _payment_starts(inp: Inputs, intended: bool) -> DataFrame:
+    from tessera.functions.dates import with_payment_start
+    wide = _prepared_wide(inp).where(F.col("S61_zlbe").isNotNull())
+    dl = inp.table("deliveries").select("delivery_id", "file_name", "accounting_month")
+    rows = MP.with_values(join_small(wide, dl, on="file_name"), inp.layout, inp.mapping, inp.codes)
+    m = inp.mapping
+
+    def checked(seg, name):
+        r = next(r for r in m.rows if r.target_segment == seg and r.target_field == name)
+        return MP.value_col(MP.CHECKED, r)
+
+    inputs = rows.select(*RECORD_KEY, "accounting_month",
+                         checked("61", "zahlungsbeginnZLBE").alias("zlbe_old"),
+                         checked("FT", "voat").alias("_voat"),
+                         checked("61", "zahlungszeitraumZLZR").alias("_period"),
+                         checked("61", "zahlungsterminZLTE").alias("_timing"))
+    out = with_payment_start(inputs, "zlbe_old", "_voat", "_period", "_timing",
+                             "accounting_month", "zlbe_new", intended=intended)
+    return out.select(*RECORD_KEY, "zlbe_old", "zlbe_new")
+
+
+def payment_start(spark: SparkSession, root: str) -> DataFrame:
+    """Recomputed first payment month of every delivery line with segment 61."""
+    return _payment_starts(Inputs(spark, root), intended=False)
+
+
+def payment_start_intended(spark: SparkSession, root: str) -> DataFrame:
+    """As :func:`payment_start`, with the quarterly rule testing the shifted
+    month throughout."""
+    return _payment_starts(Inputs(spark, root), intended=True)
+
+
+def payment_start_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery: rows, changed starts and starts kept as 000000."""
+    ps = _payment_starts(Inputs(spark, root), intended=False)
+    return ps.groupBy("delivery_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("zlbe_new") != F.col("zlbe_old"), F.lit(1))).alias("changed"),
+        F.count(F.when(F.col("zlbe_old") == F.lit("000000"), F.lit(1))).alias("kept_zero"))
+
+
+# --- replacement values and conversion ---------------------------------------------
+
+def _settings(inp: Inputs, **kw):
+    from tessera.operators.convert import ConvertSettings
+    from tessera.sources.layouts import IBAN_POOL_FIELD, collect_config
+    pool = [r.asDict() for r in collect_config(inp.table("address_pool").orderBy("pool_id"),
+                                               "address pool")]
+    return ConvertSettings(iban_pool=list(inp.codes.codes(IBAN_POOL_FIELD) or ()),
+                           address_pool=pool, **kw)
+
+
+def converted_records(inp: Inputs, **settings) -> DataFrame:
+    """Every delivery record converted: target columns, ``line``, ``seq``,
+    ``total``, original and new carrier code and case id."""
+    from tessera.operators.convert import convert_records
+    recs = delivery_records(inp)
+    recs = recs.join(_main_and_allowed(inp), "delivery_id")
+    return convert_records(recs, inp.layout, inp.mapping, inp.codes, _settings(inp, **settings))
+
+
+def surrogate_id(spark: SparkSession, root: str) -> DataFrame:
+    """Replacement case ids (stand-in birth date, initial, gender, sequence)."""
+    from tessera.operators import masking as M
+    inp = Inputs(spark, root)
+    recs = D.number_in_order(
+        P.wide_from_parsed(_selected_parsed(inp), inp.layout, keep=DELIVERY_KEEP),
+        ["delivery_id"], D.RECORD_ORDER)
+    has_11 = F.col("S11_anrede").isNotNull()
+    new = F.when(F.col("fix_ids"), M.surrogate_case_id(F.col("S11_name"), has_11, F.col("seq"))) \
+        .otherwise(F.col("SFT_prnr"))
+    return recs.select(*RECORD_KEY, F.col("SFT_prnr").alias("prnr_old"), new.alias("prnr_new"))
+
+
+def surrogate_id_intended(spark: SparkSession, root: str) -> DataFrame:
+    """Replacement case ids with the real birth date and intended gender code."""
+    from tessera.operators import masking as M
+    inp = Inputs(spark, root)
+    recs = MP.with_values(delivery_records(inp), inp.layout, inp.mapping, inp.codes)
+    anrede = next(r for r in inp.mapping.rows
+                  if r.target_segment == "11" and r.target_field == "anrede")
+    has_11 = F.col("S11_anrede").isNotNull()
+    staged = recs.select(*RECORD_KEY, "fix_ids", "seq", "SFT_prnr", "S11_name", has_11.alias("_h11"),
+                         M.intended_birth(F.col("S12_gebdat")).alias("_birth"),
+                         MP.value_col(MP.CHECKED, anrede).alias("_anrede"))
+    sur = M.surrogate_case_id(F.col("S11_name"), F.col("_h11"), F.col("seq"), birth=F.col("_birth"),
+                              gender=M.intended_gender(F.col("_h11"), F.col("_anrede")))
+    new = F.when(F.col("fix_ids"), sur).otherwise(F.col("SFT_prnr"))
+    return staged.select(*RECORD_KEY, F.col("SFT_prnr").alias("prnr_old"), new.alias("prnr_new"))
+
+
+def case_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Replacement case ids shared by several records of one delivery."""
+    inp = Inputs(spark, root)
+    fixed = inp.table("deliveries").where(F.col("fix_ids")).select("delivery_id")
+    ids = join_small(surrogate_id(spark, root), fixed, on="delivery_id")
+    return (ids.groupBy("delivery_id", "prnr_new").agg(F.count(F.lit(1)).alias("records"))
+            .where(F.col("records") > 1))
+
+
+def mask_iban(spark: SparkSession, root: str) -> DataFrame:
+    """Pool IBANs for the non-blank IBANs of delivery records."""
+    from tessera.operators import masking as M
+    from tessera.operators.convert import record_key
+    from tessera.sources.layouts import IBAN_POOL_FIELD
+    inp = Inputs(spark, root)
+    row = next(r for r in inp.mapping.rows if r.label == IBAN_POOL_FIELD)
+    recs = delivery_records(inp, numbered=False).where(F.col("S15_iban").isNotNull())
+    staged = recs.select(*RECORD_KEY, fit(F.col("S15_iban"), row.width, row.pad_kind).alias("iban_old"))
+    pool = list(inp.codes.codes(IBAN_POOL_FIELD) or ())
+    s = _settings(inp)
+    return staged.select(*RECORD_KEY, "iban_old",
+                         M.masked_iban(F.col("iban_old"), pool, s.seed, record_key(), row.width)
+                         .alias("iban_new"))
+
+
+def mask_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Three different pool addresses per record for its present roles."""
+    from tessera.operators import masking as M
+    from tessera.operators.convert import ADDRESS_ROLES, record_key
+    inp = Inputs(spark, root)
+    s = _settings(inp)
+    recs = delivery_records(inp, numbered=False).where(F.col("fix_addresses"))
+    staged = recs.select(*RECORD_KEY, *[c for c in recs.columns if c[:3] in ("S13", "S14", "SB7", "SB8", "SM7", "SM8")],
+                         M.address_draw(s.address_pool, s.seed, record_key()).alias("_addr"))
+    items = []
+    for i, (role, (_targets, (src_a, src_b))) in enumerate(ADDRESS_ROLES.items()):
+        a = next(f.name for f in inp.layout.segment(src_a).fields)
+        b = next(f.name for f in inp.layout.segment(src_b).fields)
+        has = F.col(f"S{src_a}_{a}").isNotNull() | F.col(f"S{src_b}_{b}").isNotNull()
+        pick = F.element_at(F.col("_addr"), i + 1)
+        items.append(F.when(has, F.struct(
+            F.lit(role).alias("role"), pick["pool_id"].alias("pool_id"),
+            F.rpad(pick["postcode"], 10, " ").alias("postcode"),
+            F.rpad(pick["town"], 34, " ").alias("town"),
+            F.rpad(pick["street"], 33, " ").alias("street"),
+            M.house_number(s.seed, record_key(), role).alias("house_no"))))
+    return (staged.select(*RECORD_KEY, F.explode(F.array_compact(F.array(*items))).alias("a"))
+            .select(*RECORD_KEY, "a.role", "a.pool_id", "a.postcode", "a.town", "a.street", "a.house_no"))
+
+
+def record_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Old and new carrier code and case id of every converted record."""
+    inp = Inputs(spark, root)
+    recs = delivery_records(inp).where(F.col("fix_ids"))
+    recs = recs.join(_main_and_allowed(inp), "delivery_id")
+    from tessera.operators import masking as M
+    has_11 = F.col("S11_anrede").isNotNull()
+    panr_new = F.when(F.col("fix_carrier") & ~F.array_contains("allowed", F.col("SFT_panr")),
+                      F.col("main_panr")).otherwise(F.col("SFT_panr"))
+    return recs.select("delivery_id", F.col("seq").cast("int").alias("seq"),
+                       F.col("SFT_prnr").alias("prnr_original"),
+                       M.surrogate_case_id(F.col("S11_name"), has_11, F.col("seq")).alias("prnr_new"),
+                       F.col("SFT_panr").alias("panr_original"), panr_new.alias("panr_new"),
+                       F.col("SFT_voat").alias("voat"))
+
+
+def render_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each converted record rendered as one fixed-width line ending in the
+    terminator, with its position in the delivery."""
+    conv = converted_records(Inputs(spark, root))
+    return conv.select(*RECORD_KEY, F.col("seq").cast("int").alias("seq"), "record_length", "line")
+
+
+def export_converted_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Converted records as a table: one column per target field, in
+    canonical segment order and then mapping order; absent segments are null."""
+    from tessera.operators.convert import target_column
+    inp = Inputs(spark, root)
+    conv = converted_records(inp)
+    cols = []
+    for seg in inp.mapping.segment_order():
+        for r in inp.mapping.rows_of(seg):
+            cols.append(F.when(MP.present(seg), F.col(target_column(r))).alias(target_column(r)))
+    return conv.select(*RECORD_KEY, F.col("seq").cast("int").alias("seq"), *cols)
