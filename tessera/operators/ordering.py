@@ -46,3 +46,21 @@ def number_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str],
         cols.append((F.col("_s0") + F.sum(amount_col).over(running)).cast("long").alias(total_name))
     out = joined.select("*", *cols)
     return out.drop("_bucket", "_n0", "_s0")
+
+
+def dense_ids(df: DataFrame, key_cols: list[str], name: str, first_id: int = 1,
+              buckets: int = 1024) -> DataFrame:
+    """Give each distinct row of ``df`` an id ``first_id, first_id + 1, ...``.
+
+    Rows are spread over ``buckets`` hash buckets; bucket sizes form a small
+    table whose prefix sums give each bucket's first id, and a window inside
+    each bucket adds the local rank. No step gathers all rows in one task.
+    """
+    b = df.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets)))
+    stats = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n0"))
+    inside = Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in key_cols])
+    out = b.join(F.broadcast(offsets), "_bucket").select(
+        "*", (F.lit(first_id) + F.col("_n0") + F.row_number().over(inside) - 1).cast("long").alias(name))
+    return out.drop("_bucket", "_n0")

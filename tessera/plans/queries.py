@@ -530,3 +530,137 @@ def export_converted_wide(spark: SparkSession, root: str) -> DataFrame:
         for r in inp.mapping.rows_of(seg):
             cols.append(F.when(MP.present(seg), F.col(target_column(r))).alias(target_column(r)))
     return conv.select(*RECORD_KEY, F.col("seq").cast("int").alias("seq"), *cols)
+
+
+# --- views ---------------------------------------------------------------------------
+
+PAYMENTS_VIEW = ("payments", ["11", "13", "61"])
+
+
+def compose_view(spark: SparkSession, root: str) -> DataFrame:
+    """View ``payments``: lead fields with every combination of segments
+    11, 13 and 61 per line; registered for SQL selections."""
+    from tessera.operators.views import compose_view as compose
+    inp = Inputs(spark, root)
+    name, segs = PAYMENTS_VIEW
+    return compose(inp.parsed, inp.layout, segs, name=name)
+
+
+def normalize_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The ``payments`` view with one ``S<segment>_<field>`` name per field."""
+    from tessera.operators.views import normalize_columns as normalize
+    inp = Inputs(spark, root)
+    return normalize(compose_view(spark, root), inp.layout)
+
+
+# --- catalogue and crosswalk -----------------------------------------------------------
+
+def clean_text(spark: SparkSession, root: str) -> DataFrame:
+    """Sheet cells with non-printable characters replaced by spaces."""
+    from tessera.operators.catalog import clean_sheet_rows
+    return clean_sheet_rows(Inputs(spark, root).table("test_sheets"))
+
+
+def _catalog(inp: Inputs) -> DataFrame:
+    from tessera.operators.catalog import import_catalog
+    return import_catalog(inp.table("test_sheets"))
+
+
+def import_test_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Test-case catalogue rows imported from the sheets and appended to a
+    stored catalogue; returns the rows of this import."""
+    from tessera.session import new_work_dir
+    cat = _catalog(Inputs(spark, root))
+    path = new_work_dir(spark, "catalogue")
+    cat.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def match_test_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Crosswalk rows matched to catalogue rows; written as a report table."""
+    from tessera.operators.catalog import match_report
+    from tessera.session import new_work_dir
+    inp = Inputs(spark, root)
+    report = match_report(inp.table("id_crosswalk"), _catalog(inp), show_all=False)
+    path = new_work_dir(spark, "match-report")
+    report.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalogue sheet: rows, rows with a converted record, rows without."""
+    from tessera.operators.catalog import coverage
+    inp = Inputs(spark, root)
+    return coverage(inp.table("id_crosswalk"), _catalog(inp))
+
+
+def purge_crosswalk(spark: SparkSession, root: str, before: str = "2022-01-01 00:00:00") -> DataFrame:
+    """Crosswalk rows written before ``before`` removed from a stored copy."""
+    from tessera.operators import crosswalk as X
+    from tessera.session import new_work_dir
+    inp = Inputs(spark, root)
+    store = new_work_dir(spark, "crosswalk")
+    cw = inp.table("id_crosswalk")
+    X.append_crosswalk(cw, store)
+    doomed = X.read_crosswalk(spark, store).where(
+        F.col("written_at") < F.to_timestamp(F.lit(before))).select("mapping_id")
+    return X.purge_crosswalk(spark, store, doomed).select(*X.CROSSWALK_COLUMNS)
+
+
+def crosswalk_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Root original code and case id of every crosswalk row, and its depth."""
+    from tessera.operators import crosswalk as X
+    from tessera.session import work_root
+    work_root(spark)
+    return X.lineage(spark, Inputs(spark, root).table("id_crosswalk"))
+
+
+# --- run store ---------------------------------------------------------------------------
+
+def load_record_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every arrival loaded as a run into a new store; per-run counts."""
+    from tessera.operators import store as S
+    from tessera.session import new_work_dir
+    inp = Inputs(spark, root)
+    store = new_work_dir(spark, "runs")
+    S.load_runs(inp.lines, inp.layout, store)
+    return S.read_store_table(spark, store, "runs").select(
+        "run_id", "file_name", "received_at", "lines", "segments", "rejected_lines")
+
+
+def purge_run(spark: SparkSession, root: str, before: str = "2022-01-01 00:00:00") -> DataFrame:
+    """Runs received before ``before`` removed from a freshly loaded store;
+    remaining runs with their segment rows."""
+    from tessera.operators import store as S
+    from tessera.session import new_work_dir
+    inp = Inputs(spark, root)
+    store = new_work_dir(spark, "runs")
+    S.load_runs(inp.lines, inp.layout, store)
+    doomed = S.read_store_table(spark, store, "runs").where(
+        F.col("received_at") < F.to_timestamp(F.lit(before))).select("run_id")
+    S.purge_runs(spark, store, doomed)
+    return S.run_segment_counts(spark, store)
+
+
+def latest_record_per_case(spark: SparkSession, root: str) -> DataFrame:
+    """Current-state table: the latest line per case id, merged into a new
+    state store (all runs of the folder form one merge)."""
+    from tessera.operators import store as S
+    from tessera.session import new_work_dir
+    inp = Inputs(spark, root)
+    lead = inp.parsed.where(F.size("seg_keys") > 0).select(
+        D.lead_field(inp.layout, "prnr").alias("prnr"), "file_name", "received_at", "line_no",
+        D.lead_field(inp.layout, "voat").alias("voat"), D.lead_field(inp.layout, "panr").alias("panr"))
+    return S.upsert_case_state(spark, new_work_dir(spark, "case-state"), lead)
+
+
+def split_delivery_batches(spark: SparkSession, root: str, max_records: int = D.MAX_SEQUENCE,
+                           max_total: int = D.MAX_TOTAL) -> DataFrame:
+    """Deliveries cut into consecutive batches that fit the 6-digit sequence
+    and the 11-digit running total."""
+    from tessera.operators.batches import split_batches
+    from tessera.session import work_root
+    work_root(spark)
+    recs = delivery_records(Inputs(spark, root), numbered=False)
+    return split_batches(recs.select("delivery_id", "received_at", "line_no", "amount"),
+                         max_records, max_total)
