@@ -132,3 +132,32 @@ def trailers(records: DataFrame) -> DataFrame:
     return agg.select("delivery_id", F.coalesce(check, trailer_line(F.col("n"), F.col("t"),
                                                                     F.col("delivery_no")))
                       .alias("trailer"))
+
+
+def delivery_file_lines(converted: DataFrame, headers: DataFrame, trailer_rows: DataFrame) -> DataFrame:
+    """(delivery_id, line_no, line): header at 0, records by sequence,
+    trailer last, for deliveries that have a header."""
+    body = converted.select("delivery_id", F.col("seq").cast("long").alias("line_no"), "line")
+    head = headers.select("delivery_id", F.lit(0).cast("long").alias("line_no"),
+                          F.col("header").alias("line"))
+    counts = converted.groupBy("delivery_id").agg(F.max("seq").cast("long").alias("n"))
+    tail = trailer_rows.join(counts, "delivery_id").select(
+        "delivery_id", (F.col("n") + 1).alias("line_no"), F.col("trailer").alias("line"))
+    with_header = head.select("delivery_id")
+    return body.join(with_header, "delivery_id", "left_semi").unionByName(head) \
+        .unionByName(tail.join(with_header, "delivery_id", "left_semi"))
+
+
+def write_delivery_files(lines: DataFrame, out_dir: str, line_sep: str = "\r\n") -> DataFrame:
+    """Write one Windows-1252 file per delivery, lines in order; returns
+    (delivery_id, path). A delivery is at most a million lines (the sequence
+    bound), so one task per delivery is bounded; lines are sorted with the
+    partition column first, so the writer needs no second sort."""
+    from tessera.functions.codec import encode_cp1252
+    spark = lines.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (lines.repartition(n, "delivery_id").sortWithinPartitions("delivery_id", "line_no")
+     .select("delivery_id", encode_cp1252(F.col("line")).cast("string").alias("value"))
+     .write.partitionBy("delivery_id").option("lineSep", line_sep).text(out_dir))
+    written = spark.read.text(out_dir).select("delivery_id", F.col("_metadata.file_path").alias("path"))
+    return written.distinct()

@@ -664,3 +664,54 @@ def split_delivery_batches(spark: SparkSession, root: str, max_records: int = D.
     recs = delivery_records(Inputs(spark, root), numbered=False)
     return split_batches(recs.select("delivery_id", "received_at", "line_no", "amount"),
                          max_records, max_total)
+
+
+# --- delivery files -------------------------------------------------------------------------
+
+SELECTION = "type 21 records of the delivery's source file without segments 71, 72 or 74"
+
+
+def convert_deliveries(spark: SparkSession, root: str, out_dir: str | None = None) -> dict:
+    """The whole conversion: converted records, delivery lines, wide export,
+    crosswalk rows; with ``out_dir`` also the written files, the appended
+    crosswalk and the manifest. Returns a dict of DataFrames."""
+    from tessera.operators import crosswalk as X
+    from tessera.session import work_root
+    inp = Inputs(spark, root)
+    work_root(spark)
+    conv = converted_records(inp).checkpoint()
+    heads = _headers(inp).where(F.col("header").isNotNull()).select("delivery_id", "header")
+    tails = D.trailers(conv)
+    lines = D.delivery_file_lines(conv, heads, tails)
+    cross = conv.where(F.col("fix_ids")).select(
+        "delivery_id", F.col("seq").cast("int").alias("seq"),
+        F.col("SFT_prnr").alias("prnr_original"), "prnr_new",
+        F.col("SFT_panr").alias("panr_original"), "panr_new", F.col("SFT_voat").alias("voat"))
+    out = {"converted": conv, "lines": lines, "crosswalk": cross}
+    if out_dir is None:
+        return out
+    files = D.write_delivery_files(lines, f"{out_dir}/files")
+    X.append_crosswalk(cross.withColumn("written_at", F.current_timestamp()),
+                       f"{out_dir}/crosswalk", partition_by=["delivery_id"])
+    totals = conv.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("records"),
+                                             F.sum("amount").cast("bigint").alias("total_amount"))
+    manifest = files.join(totals, "delivery_id").select(
+        "delivery_id", "path", "records", (F.col("records") + 2).alias("lines"), "total_amount",
+        F.current_timestamp().alias("written_at"), F.lit(SELECTION).alias("selection"))
+    manifest.write.mode("append").parquet(f"{out_dir}/manifest")
+    out["files"] = files
+    out["manifest"] = spark.read.parquet(f"{out_dir}/manifest")
+    return out
+
+
+def write_delivery_files(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery files written to a new folder; the manifest of what was written."""
+    from tessera.session import new_work_dir
+    res = convert_deliveries(spark, root, new_work_dir(spark, "deliveries"))
+    return res["manifest"].select("delivery_id", "path", "records", "lines", "total_amount",
+                                  "written_at")
+
+
+def convert_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery lines of every delivery: header, converted records, trailer."""
+    return convert_deliveries(spark, root)["lines"]
