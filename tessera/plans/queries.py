@@ -496,12 +496,12 @@ def mask_addresses(spark: SparkSession, root: str) -> DataFrame:
             .select(*RECORD_KEY, "a.role", "a.pool_id", "a.postcode", "a.town", "a.street", "a.house_no"))
 
 
-def record_crosswalk(spark: SparkSession, root: str) -> DataFrame:
-    """Old and new carrier code and case id of every converted record."""
-    inp = Inputs(spark, root)
+def crosswalk_rows(inp: Inputs) -> DataFrame:
+    """Old and new carrier code and case id of every record of deliveries
+    that replace ids."""
+    from tessera.operators import masking as M
     recs = delivery_records(inp).where(F.col("fix_ids"))
     recs = recs.join(_main_and_allowed(inp), "delivery_id")
-    from tessera.operators import masking as M
     has_11 = F.col("S11_anrede").isNotNull()
     panr_new = F.when(F.col("fix_carrier") & ~F.array_contains("allowed", F.col("SFT_panr")),
                       F.col("main_panr")).otherwise(F.col("SFT_panr"))
@@ -512,6 +512,17 @@ def record_crosswalk(spark: SparkSession, root: str) -> DataFrame:
                        F.col("SFT_voat").alias("voat"))
 
 
+def record_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Crosswalk rows of every converted record, appended to a stored
+    crosswalk partitioned by delivery; returns the appended rows."""
+    from tessera.operators import crosswalk as X
+    from tessera.session import new_work_dir
+    store = new_work_dir(spark, "crosswalk")
+    X.append_crosswalk(crosswalk_rows(Inputs(spark, root)), store, partition_by=["delivery_id"])
+    return X.read_crosswalk(spark, store).select(
+        "delivery_id", "seq", "prnr_original", "prnr_new", "panr_original", "panr_new", "voat")
+
+
 def render_records(spark: SparkSession, root: str) -> DataFrame:
     """Each converted record rendered as one fixed-width line ending in the
     terminator, with its position in the delivery."""
