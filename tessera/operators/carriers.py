@@ -24,11 +24,12 @@ def directory_codes(carriers: DataFrame) -> DataFrame:
             .select("panr", "carrier_id", "branch", "company_no", "short_name"))
 
 
-def lookup_codes(codes: DataFrame, carriers: DataFrame, code_col: str = "panr") -> DataFrame:
+def lookup_codes(codes: DataFrame, carriers: DataFrame, code_col: str = "panr",
+                 carriers_small: bool | None = None) -> DataFrame:
     """Attach the carrier of each code: found, carrier_id, company_no,
     short_name; a miss gives the default carrier's number and name."""
     dim = directory_codes(carriers).withColumnRenamed("panr", code_col)
-    joined = join_small(codes, dim, on=code_col, how="left")
+    joined = join_small(codes, dim, on=code_col, how="left", known_small=carriers_small)
     found = F.col("carrier_id").isNotNull()
     return joined.select(
         *[c for c in codes.columns],
@@ -50,11 +51,13 @@ def main_codes(records: DataFrame, code_col: str = "panr") -> DataFrame:
                        F.col("selected").cast("bigint").alias("selected"))
 
 
-def allowed_codes(main: DataFrame, carriers: DataFrame) -> DataFrame:
+def allowed_codes(main: DataFrame, carriers: DataFrame,
+                  carriers_small: bool | None = None) -> DataFrame:
     """Per delivery: main code M (``970`` when the directory lacks it) and
     the codes that may stay: M's entry's list, or just ``970``."""
     dim = carriers.select(F.explode("panrs").alias("panr"), F.col("panrs").alias("allowed"))
-    joined = join_small(main.select("delivery_id", "panr"), dim, on="panr", how="left")
+    joined = join_small(main.select("delivery_id", "panr"), dim, on="panr", how="left",
+                        known_small=carriers_small)
     hit = F.col("allowed").isNotNull()
     return joined.select(
         "delivery_id",

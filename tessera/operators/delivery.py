@@ -41,7 +41,8 @@ DELIVERY_COLUMNS = ["delivery_id", "file_name", "order_date", "accounting_month"
 
 
 def select_delivery_records(parsed: DataFrame, deliveries: DataFrame, layout: SourceLayout,
-                            predicate: Column | None = None) -> DataFrame:
+                            predicate: Column | None = None,
+                            deliveries_small: bool | None = None) -> DataFrame:
     """Each delivery's records: the selected lines of its source file.
 
     A file with several deliveries gives rows for each. The deliveries table
@@ -49,7 +50,8 @@ def select_delivery_records(parsed: DataFrame, deliveries: DataFrame, layout: So
     """
     pred = selection_predicate(layout) if predicate is None else predicate
     chosen = parsed.where(pred)
-    return join_small(chosen, deliveries.select(*DELIVERY_COLUMNS), on="file_name")
+    return join_small(chosen, deliveries.select(*DELIVERY_COLUMNS), on="file_name",
+                      known_small=deliveries_small)
 
 
 def payment_amount_columns(amount_sources: list[tuple[str, str, int, int]]) -> tuple[Column, Column]:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.fixed_width import default_value, fit
+from tessera.functions.sqltext import default_sql, fit_sql, lit, q
 from tessera.sources.layouts import (IBAN_POOL_FIELD, NOT_AVAILABLE, SEGMENT_TAG_FIELD,
                                      CodeLists, FieldMapping, MappingRow, SourceLayout,
                                      column_name)
@@ -49,13 +50,22 @@ def presence_columns(layout: SourceLayout, mapping: FieldMapping) -> dict[str, C
     return out
 
 
+def presence_sql(layout: SourceLayout, mapping: FieldMapping) -> dict[str, str]:
+    """SQL flag per target segment: some activating source is non-null."""
+    by_segment: dict[str, list[str]] = {}
+    for col, row in activating_rows(layout, mapping).items():
+        by_segment.setdefault(row.target_segment, []).append(col)
+    return {seg: (" OR ".join(f"{q(c)} IS NOT NULL" for c in by_segment.get(seg, [])) or "false")
+            for seg in mapping.segment_order()}
+
+
 def with_presence(wide: DataFrame, layout: SourceLayout, mapping: FieldMapping) -> DataFrame:
     """Add ``_p_<segment>`` flags and ``segments`` (present target segments
     in canonical order)."""
-    flags = presence_columns(layout, mapping)
-    step = wide.select("*", *[e.alias(f"_p_{s}") for s, e in flags.items()])
-    segments = F.array_compact(F.array(*[F.when(F.col(f"_p_{s}"), F.lit(s)) for s in flags]))
-    return step.select("*", segments.alias("segments"))
+    flags = presence_sql(layout, mapping)
+    step = wide.selectExpr("*", *[f"({e}) AS {q('_p_' + s)}" for s, e in flags.items()])
+    items = ", ".join(f"CASE WHEN {q('_p_' + s)} THEN {lit(s)} END" for s in flags)
+    return step.selectExpr("*", f"array_compact(array({items})) AS segments")
 
 
 def present(segment: str) -> Column:
@@ -64,10 +74,9 @@ def present(segment: str) -> Column:
 
 def record_length_column(mapping: FieldMapping) -> Column:
     """1 (the terminator) plus the widths of all fields of present segments."""
-    total = F.lit(1)
-    for seg in mapping.segment_order():
-        total = total + F.when(present(seg), F.lit(mapping.segment_width(seg))).otherwise(F.lit(0))
-    return total.cast("int")
+    parts = " + ".join(f"CASE WHEN {q('_p_' + seg)} THEN {mapping.segment_width(seg)} ELSE 0 END"
+                       for seg in mapping.segment_order())
+    return F.expr(f"CAST(1 + {parts} AS INT)")
 
 
 def raw_value(row: MappingRow, layout: SourceLayout) -> Column:
@@ -113,6 +122,34 @@ def value_col(stage: str, row: MappingRow) -> Column:
     return F.col(f"{stage}{row.row_no}")
 
 
+def raw_value_sql(row: MappingRow, layout: SourceLayout) -> str:
+    """SQL of :func:`raw_value`."""
+    default = default_sql(row.width, row.pad_kind)
+    if row.target_field == SEGMENT_TAG_FIELD:
+        return lit(row.target_segment)
+    seg1, fld1 = row.sources[0]
+    if _is_empty(seg1, fld1) or fld1 == NOT_AVAILABLE:
+        return default
+    chain = []
+    for slot, (seg, fld) in enumerate(row.sources):
+        if _is_empty(seg, fld):
+            if slot == 0:
+                return default
+            continue
+        if fld.startswith("#"):
+            break
+        if layout.has_column(seg, fld):
+            chain.append(q(column_name(seg, fld)))
+    return f"coalesce({', '.join(chain)}, {default})" if chain else default
+
+
+def fit_python(value: str, width: int, pad_kind: str) -> str:
+    """The width fit of a constant, computed once on the driver."""
+    if pad_kind == "zero":
+        return value.replace(" ", "0").zfill(width)[-width:]
+    return value[:width].ljust(width)
+
+
 def with_values(prepared: DataFrame, layout: SourceLayout, mapping: FieldMapping,
                 codes: CodeLists | None = None) -> DataFrame:
     """Add, per non-keyword mapping row, the raw value ``_r<n>``, the fitted
@@ -122,19 +159,21 @@ def with_values(prepared: DataFrame, layout: SourceLayout, mapping: FieldMapping
     generated code small however wide the mapping is.
     """
     rows = [r for r in mapping.rows if r.keyword is None]
-    step = prepared.select("*", *[raw_value(r, layout).alias(f"{RAW}{r.row_no}") for r in rows])
-    step = step.select("*", *[fit(value_col(RAW, r), r.width, r.pad_kind)
-                              .alias(f"{FORMATTED}{r.row_no}") for r in rows])
+    step = prepared.selectExpr("*", *[f"{raw_value_sql(r, layout)} AS {RAW}{r.row_no}" for r in rows])
+    step = step.selectExpr("*", *[f"{fit_sql(RAW + str(r.row_no), r.width, r.pad_kind)} "
+                                  f"AS {FORMATTED}{r.row_no}" for r in rows])
     if codes is None:
         return step
     out = []
     for r in rows:
         allowed = codes.codes(r.label)
-        v = value_col(FORMATTED, r)
+        v = f"{FORMATTED}{r.row_no}"
         if allowed is not None and r.label != IBAN_POOL_FIELD:
-            v = fit(checked(v, allowed), r.width, r.pad_kind)
-        out.append(v.alias(f"{CHECKED}{r.row_no}"))
-    return step.select("*", *out)
+            listed = ", ".join(lit(a) for a in allowed)
+            first = fit_python(allowed[0], r.width, r.pad_kind)
+            v = f"CASE WHEN {v} IN ({listed}) THEN {v} ELSE {lit(first)} END"
+        out.append(f"{v} AS {CHECKED}{r.row_no}")
+    return step.selectExpr("*", *out)
 
 
 def drop_values(df: DataFrame) -> DataFrame:

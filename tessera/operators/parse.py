@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.sqltext import lit, q
 from tessera.functions.tags import chain_pattern, raw_tag, reachable_keys, resolve_tag
-from tessera.sources.layouts import SourceLayout, column_label, column_name
+from tessera.sources.layouts import SourceLayout, column_name
 
 LINE_KEY = ["file_name", "received_at", "line_no"]
 
@@ -110,9 +111,12 @@ def slice_fields(segments: DataFrame, layout: SourceLayout, segment: str,
 
 def last_body(segment: str) -> Column:
     """Body of the last occurrence of ``segment`` in the line, or null."""
-    pos = F.array_position(F.reverse(F.col("seg_keys")), F.lit(segment))
-    return F.when(pos > 0, F.element_at(F.col("seg_bodies"),
-                                        (F.size("seg_keys") - pos + 1).cast("int")))
+    return F.expr(last_body_sql(segment))
+
+
+def last_body_sql(segment: str) -> str:
+    pos = f"array_position(reverse(seg_keys), {lit(segment)})"
+    return f"CASE WHEN {pos} > 0 THEN element_at(seg_bodies, CAST(size(seg_keys) - {pos} + 1 AS INT)) END"
 
 
 def wide_from_parsed(parsed: DataFrame, layout: SourceLayout,
@@ -123,15 +127,12 @@ def wide_from_parsed(parsed: DataFrame, layout: SourceLayout,
     keep = list(LINE_KEY if keep is None else keep)
     extra = list(extra or [])
     with_lead = parsed.where(F.size("seg_bodies") > 0)
-    bodies = with_lead.select(*keep, *extra,
-                              *[last_body(s.key).alias(f"_b_{s.key}") for s in layout.segments])
-    cols = []
-    for seg, fld in layout.columns():
-        name = column_name(seg.key, fld.name)
-        cols.append(F.substring(F.col(f"_b_{seg.key}"), fld.start + 1, fld.width)
-                    .alias(name, metadata={"label": column_label(seg.key, fld.name),
-                                           "width": fld.width}))
-    return bodies.select(*keep, *extra, *cols)
+    bodies = with_lead.selectExpr(*[q(c) for c in keep + extra],
+                                  *[f"{last_body_sql(s.key)} AS {q('_b_' + s.key)}"
+                                    for s in layout.segments])
+    cols = [f"substring({q('_b_' + seg.key)}, {fld.start + 1}, {fld.width}) "
+            f"AS {q(column_name(seg.key, fld.name))}" for seg, fld in layout.columns()]
+    return bodies.selectExpr(*[q(c) for c in keep + extra], *cols)
 
 
 def rejects_from_parsed(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -147,12 +148,9 @@ def union_segment_tables(segments: DataFrame, layout: SourceLayout,
     with nulls; equivalent to ``unionByName(allowMissingColumns=True)`` over
     one table per segment type, computed as a single projection."""
     keep = list(LINE_KEY + ["ordinal", "segment"] if keep is None else keep)
-    cols = []
-    for seg, fld in layout.columns():
-        cols.append(F.when(F.col("segment") == F.lit(seg.key),
-                           F.substring("body", fld.start + 1, fld.width))
-                    .alias(column_name(seg.key, fld.name)))
-    return segments.select(*keep, *cols)
+    cols = [f"CASE WHEN segment = {lit(seg.key)} THEN substring(body, {fld.start + 1}, {fld.width}) END "
+            f"AS {q(column_name(seg.key, fld.name))}" for seg, fld in layout.columns()]
+    return segments.selectExpr(*[q(c) for c in keep], *cols)
 
 
 def union_by_name(frames: list[DataFrame], distinct: bool = False) -> DataFrame:

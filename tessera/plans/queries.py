@@ -114,14 +114,15 @@ def lookup_carrier(spark: SparkSession, root: str) -> DataFrame:
     """Carrier of every code used in records (default carrier on a miss)."""
     inp = Inputs(spark, root)
     codes = _lead_codes(inp).select("panr").distinct()
-    return C.lookup_codes(codes, inp.table("carriers"))
+    return C.lookup_codes(codes, inp.table("carriers"), carriers_small=inp.is_small("carriers"))
 
 
 def unknown_carrier_codes(spark: SparkSession, root: str) -> DataFrame:
     """Codes missing from the directory, with lines and files carrying them."""
     inp = Inputs(spark, root)
     dim = C.directory_codes(inp.table("carriers")).select("panr")
-    missing = join_small(_lead_codes(inp), dim, on="panr", how="left_anti")
+    missing = join_small(_lead_codes(inp), dim, on="panr", how="left_anti",
+                         known_small=inp.is_small("carriers"))
     return missing.groupBy("panr").agg(F.count(F.lit(1)).alias("lines"),
                                        F.count_distinct("file_name").alias("files"))
 
@@ -130,7 +131,8 @@ def carrier_month_profile(spark: SparkSession, root: str) -> DataFrame:
     """Lines and distinct case ids per carrier and arrival month."""
     inp = Inputs(spark, root)
     dim = C.directory_codes(inp.table("carriers")).select("panr", "carrier_id")
-    joined = join_small(_lead_codes(inp), dim, on="panr", how="left")
+    joined = join_small(_lead_codes(inp), dim, on="panr", how="left",
+                        known_small=inp.is_small("carriers"))
     month = F.date_format("received_at", "yyyy-MM")
     # Distinct cases are counted after a map-side pre-aggregation per
     # (carrier, month, case), so a hot carrier does not funnel raw lines.
@@ -164,7 +166,19 @@ RECORD_KEY = ["delivery_id"] + LINE_KEY
 
 
 def _selected_parsed(inp: Inputs) -> DataFrame:
-    return D.select_delivery_records(inp.parsed, inp.table("deliveries"), inp.layout)
+    """Selected records of every delivery with their parsed chain.
+
+    Several branches of a delivery job read them (numbering, main codes,
+    the records themselves), so they are written once as a checkpoint in the
+    shared checkpoint folder: the source lines are scanned, deduplicated and
+    parsed once per job, and the lineage is cut for retries."""
+    if "_selected" not in inp.__dict__:
+        from tessera.session import work_root
+        work_root(inp.spark)
+        sel = D.select_delivery_records(inp.parsed, inp.table("deliveries"), inp.layout,
+                                        deliveries_small=inp.is_small("deliveries"))
+        inp.__dict__["_selected"] = sel.checkpoint()
+    return inp.__dict__["_selected"]
 
 
 def delivery_records(inp: Inputs, numbered: bool = True) -> DataFrame:
@@ -226,7 +240,8 @@ def main_carrier_code(spark: SparkSession, root: str) -> DataFrame:
 
 def _main_and_allowed(inp: Inputs) -> DataFrame:
     recs = _selected_parsed(inp).select("delivery_id", D.lead_field(inp.layout, "panr").alias("panr"))
-    return C.allowed_codes(C.main_codes(recs), inp.table("carriers"))
+    return C.allowed_codes(C.main_codes(recs), inp.table("carriers"),
+                           carriers_small=inp.is_small("carriers"))
 
 
 def repair_carrier_code(spark: SparkSession, root: str) -> DataFrame:
@@ -245,7 +260,7 @@ def _headers(inp: Inputs) -> DataFrame:
     main carrier lacks either)."""
     recs = _selected_parsed(inp).select("delivery_id", D.lead_field(inp.layout, "panr").alias("panr"))
     main = C.main_codes(recs).select("delivery_id", "panr")
-    carrier = C.lookup_codes(main, inp.table("carriers"))
+    carrier = C.lookup_codes(main, inp.table("carriers"), carriers_small=inp.is_small("carriers"))
     dl = inp.table("deliveries").select(*D.DELIVERY_COLUMNS)
     joined = carrier.join(dl, "delivery_id")
     ok = F.col("company_no").isNotNull() & F.col("short_name").isNotNull()
@@ -359,7 +374,8 @@ def _payment_starts(inp: Inputs, intended: bool) -> DataFrame:
     from tessera.functions.dates import with_payment_start
     wide = _prepared_wide(inp).where(F.col("S61_zlbe").isNotNull())
     dl = inp.table("deliveries").select("delivery_id", "file_name", "accounting_month")
-    rows = MP.with_values(join_small(wide, dl, on="file_name"), inp.layout, inp.mapping, inp.codes)
+    rows = MP.with_values(join_small(wide, dl, on="file_name", known_small=inp.is_small("deliveries")),
+                          inp.layout, inp.mapping, inp.codes)
     m = inp.mapping
 
     def checked(seg, name):
@@ -400,11 +416,9 @@ def payment_start_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def _settings(inp: Inputs, **kw):
     from tessera.operators.convert import ConvertSettings
-    from tessera.sources.layouts import IBAN_POOL_FIELD, collect_config
-    pool = [r.asDict() for r in collect_config(inp.table("address_pool").orderBy("pool_id"),
-                                               "address pool")]
+    from tessera.sources.layouts import IBAN_POOL_FIELD
     return ConvertSettings(iban_pool=list(inp.codes.codes(IBAN_POOL_FIELD) or ()),
-                           address_pool=pool, **kw)
+                           address_pool=inp.address_pool, **kw)
 
 
 def converted_records(inp: Inputs, **settings) -> DataFrame:
@@ -450,7 +464,8 @@ def case_id_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Replacement case ids shared by several records of one delivery."""
     inp = Inputs(spark, root)
     fixed = inp.table("deliveries").where(F.col("fix_ids")).select("delivery_id")
-    ids = join_small(surrogate_id(spark, root), fixed, on="delivery_id")
+    ids = join_small(surrogate_id(spark, root), fixed, on="delivery_id",
+                     known_small=inp.is_small("deliveries"))
     return (ids.groupBy("delivery_id", "prnr_new").agg(F.count(F.lit(1)).alias("records"))
             .where(F.col("records") > 1))
 
