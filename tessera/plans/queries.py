@@ -533,8 +533,9 @@ def record_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     from tessera.operators import crosswalk as X
     from tessera.session import new_work_dir
     store = new_work_dir(spark, "crosswalk")
-    X.append_crosswalk(crosswalk_rows(Inputs(spark, root)), store, partition_by=["delivery_id"])
-    return X.read_crosswalk(spark, store).select(
+    rows = crosswalk_rows(Inputs(spark, root))
+    X.append_crosswalk(rows, store, partition_by=["delivery_id"])
+    return X.read_crosswalk(spark, store, rows.schema).select(
         "delivery_id", "seq", "prnr_original", "prnr_new", "panr_original", "panr_new", "voat")
 
 
@@ -717,8 +718,9 @@ def convert_deliveries(spark: SparkSession, root: str, out_dir: str | None = Non
     if out_dir is None:
         return out
     files = D.write_delivery_files(lines, f"{out_dir}/files")
-    X.append_crosswalk(cross.withColumn("written_at", F.current_timestamp()),
-                       f"{out_dir}/crosswalk", partition_by=["delivery_id"])
+    stamped = cross.withColumn("written_at", F.current_timestamp())
+    X.append_crosswalk(stamped, f"{out_dir}/crosswalk", partition_by=["delivery_id"])
+    out["stored_crosswalk"] = X.read_crosswalk(spark, f"{out_dir}/crosswalk", stamped.schema)
     totals = conv.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("records"),
                                              F.sum("amount").cast("bigint").alias("total_amount"))
     manifest = files.join(totals, "delivery_id").select(
