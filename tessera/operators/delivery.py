@@ -19,9 +19,10 @@ MAX_TOTAL = 99_999_999_999
 
 
 def lead_field(layout: SourceLayout, field_name: str) -> Column:
-    """A field of the leading segment, cut from the parsed chain."""
+    """A field of the leading segment, cut from the line itself (the lead
+    segment starts at offset 0), so that filters on it reach the scan side."""
     f = next(f for f in layout.lead.fields if f.name == field_name)
-    return F.substring(F.element_at("seg_bodies", 1), f.start + 1, f.width)
+    return F.when(F.col("has_lead"), F.substring(F.col("line"), f.start + 1, f.width))
 
 
 def lacks_segments(segments: list[str]) -> Column:
@@ -32,7 +33,7 @@ def lacks_segments(segments: list[str]) -> Column:
 def selection_predicate(layout: SourceLayout, voat: str = "21",
                         excluded: tuple[str, ...] = ("71", "72", "74")) -> Column:
     """Records of transaction type ``voat`` (exact text) lacking ``excluded``."""
-    return ((F.size("seg_keys") > 0) & (lead_field(layout, "voat") == F.lit(voat))
+    return ((F.col("has_lead")) & (lead_field(layout, "voat") == F.lit(voat))
             & lacks_segments(list(excluded)))
 
 

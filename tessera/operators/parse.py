@@ -72,12 +72,25 @@ def parse_lines(lines: DataFrame, layout: SourceLayout, keep: list[str] | None =
               .when((rest == F.lit("")) | rest.startswith("  "), F.lit(None))
               .otherwise(reject_struct))
     return step2.select(*keep, "line", "_chain", "seg_keys", "seg_bodies", "kept_length",
-                        reject.alias("reject"))
+                        reject.alias("reject"), has_lead_expr(lead_len).alias("has_lead"))
 
 
-def segment_rows(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def has_lead_expr(lead_len: int) -> Column:
+    """Whether the line holds the lead segment. It depends on the line
+    length only, so filters on it are pushed below deduplication and the
+    segment walk."""
+    return F.char_length(F.col("line")) >= F.lit(lead_len)
+
+
+def segment_rows(parsed: DataFrame, keep: list[str] | None = None,
+                 with_offsets: bool = True) -> DataFrame:
     """One row per kept segment occurrence: ordinal, segment, offset, body."""
     keep = list(LINE_KEY if keep is None else keep)
+    if not with_offsets:
+        zipped = F.arrays_zip(F.col("seg_keys").alias("segment"), F.col("seg_bodies").alias("body"))
+        exploded = parsed.select(*keep, F.posexplode(zipped).alias("ordinal", "seg"))
+        return exploded.select(*keep, F.col("ordinal").cast("int").alias("ordinal"),
+                               F.col("seg.segment").alias("segment"), F.col("seg.body").alias("body"))
     offsets = F.aggregate(
         F.col("_chain"), F.array(F.lit(0)),
         lambda acc, b: F.array_append(acc, F.element_at(acc, -1) + F.char_length(b)))
@@ -114,9 +127,10 @@ def last_body(segment: str) -> Column:
     return F.expr(last_body_sql(segment))
 
 
-def last_body_sql(segment: str) -> str:
-    pos = f"array_position(reverse(seg_keys), {lit(segment)})"
-    return f"CASE WHEN {pos} > 0 THEN element_at(seg_bodies, CAST(size(seg_keys) - {pos} + 1 AS INT)) END"
+def last_body_sql(segment: str, reversed_keys: str = "reverse(seg_keys)",
+                  reversed_bodies: str = "reverse(seg_bodies)") -> str:
+    pos = f"array_position({reversed_keys}, {lit(segment)})"
+    return f"CASE WHEN {pos} > 0 THEN element_at({reversed_bodies}, CAST({pos} AS INT)) END"
 
 
 def wide_from_parsed(parsed: DataFrame, layout: SourceLayout,
@@ -126,9 +140,10 @@ def wide_from_parsed(parsed: DataFrame, layout: SourceLayout,
     Absent segments give nulls; blanks stay blanks."""
     keep = list(LINE_KEY if keep is None else keep)
     extra = list(extra or [])
-    with_lead = parsed.where(F.size("seg_bodies") > 0)
+    with_lead = parsed.where(F.col("has_lead")).selectExpr(
+        *[q(c) for c in keep + extra], "reverse(seg_keys) AS _rk", "reverse(seg_bodies) AS _rb")
     bodies = with_lead.selectExpr(*[q(c) for c in keep + extra],
-                                  *[f"{last_body_sql(s.key)} AS {q('_b_' + s.key)}"
+                                  *[f"{last_body_sql(s.key, '_rk', '_rb')} AS {q('_b_' + s.key)}"
                                     for s in layout.segments])
     cols = [f"substring({q('_b_' + seg.key)}, {fld.start + 1}, {fld.width}) "
             f"AS {q(column_name(seg.key, fld.name))}" for seg, fld in layout.columns()]

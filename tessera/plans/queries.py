@@ -55,7 +55,7 @@ def exclude_segments(spark: SparkSession, root: str,
                      segments: tuple[str, ...] = ("71", "72", "74")) -> DataFrame:
     """Lines with the leading segment and none of ``segments``."""
     parsed = Inputs(spark, root).parsed
-    return parsed.where((F.size("seg_keys") > 0) & D.lacks_segments(list(segments))) \
+    return parsed.where((F.col("has_lead")) & D.lacks_segments(list(segments))) \
         .select(*LINE_KEY)
 
 
@@ -95,7 +95,7 @@ def resent_files(spark: SparkSession, root: str) -> DataFrame:
 
 def _lead_codes(inp: Inputs) -> DataFrame:
     """Lines with the leading segment and their carrier code and case id."""
-    p = inp.parsed.where(F.size("seg_keys") > 0)
+    p = inp.parsed.where(F.col("has_lead"))
     return p.select(*LINE_KEY, D.lead_field(inp.layout, "panr").alias("panr"),
                     D.lead_field(inp.layout, "prnr").alias("prnr"))
 
@@ -675,7 +675,7 @@ def latest_record_per_case(spark: SparkSession, root: str) -> DataFrame:
     from tessera.operators import store as S
     from tessera.session import new_work_dir
     inp = Inputs(spark, root)
-    lead = inp.parsed.where(F.size("seg_keys") > 0).select(
+    lead = inp.parsed.where(F.col("has_lead")).select(
         D.lead_field(inp.layout, "prnr").alias("prnr"), "file_name", "received_at", "line_no",
         D.lead_field(inp.layout, "voat").alias("voat"), D.lead_field(inp.layout, "panr").alias("panr"))
     return S.upsert_case_state(spark, new_work_dir(spark, "case-state"), lead)
