@@ -62,12 +62,12 @@ def exclude_segments(spark: SparkSession, root: str,
 def select_records(spark: SparkSession, root: str, limit: int = 1000) -> DataFrame:
     """Quarterly, half-yearly and yearly payments of type 21, first ``limit``
     in file order; the type is compared as exact text."""
+    from tessera.operators.views import select_records as select
     wide = Inputs(spark, root).wide
-    pred = (F.col("SFT_voat") == F.lit("21")) & F.col("S61_zlzr").isin("3", "6", "9")
-    return (wide.where(pred)
-            .select(*LINE_KEY, F.col("SFT_voat").alias("voat"), F.col("SFT_panr").alias("panr"),
-                    F.col("SFT_prnr").alias("prnr"), F.col("S61_zlzr").alias("zlzr"))
-            .orderBy(*LINE_KEY).limit(limit))
+    return select(wide, "SFT_voat = '21' AND S61_zlzr IN ('3', '6', '9')", order_by=LINE_KEY,
+                  limit=limit, columns=[*LINE_KEY, F.col("SFT_voat").alias("voat"),
+                                        F.col("SFT_panr").alias("panr"), F.col("SFT_prnr").alias("prnr"),
+                                        F.col("S61_zlzr").alias("zlzr")])
 
 
 def segment_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -549,14 +549,10 @@ def render_records(spark: SparkSession, root: str) -> DataFrame:
 def export_converted_wide(spark: SparkSession, root: str) -> DataFrame:
     """Converted records as a table: one column per target field, in
     canonical segment order and then mapping order; absent segments are null."""
-    from tessera.operators.convert import target_column
-    inp = Inputs(spark, root)
-    conv = converted_records(inp)
-    cols = []
-    for seg in inp.mapping.segment_order():
-        for r in inp.mapping.rows_of(seg):
-            cols.append(F.when(MP.present(seg), F.col(target_column(r))).alias(target_column(r)))
-    return conv.select(*RECORD_KEY, F.col("seq").cast("int").alias("seq"), *cols)
+    from tessera.operators.convert import wide_export
+    conv = converted_records(Inputs(spark, root))
+    return wide_export(conv.withColumn("seq", F.col("seq").cast("int")), Inputs(spark, root).mapping,
+                       [*RECORD_KEY, "seq"])
 
 
 # --- views ---------------------------------------------------------------------------
@@ -703,6 +699,7 @@ def convert_deliveries(spark: SparkSession, root: str, out_dir: str | None = Non
     crosswalk rows; with ``out_dir`` also the written files, the appended
     crosswalk and the manifest. Returns a dict of DataFrames."""
     from tessera.operators import crosswalk as X
+    from tessera.operators.convert import wide_export
     from tessera.session import work_root
     inp = Inputs(spark, root)
     work_root(spark)
@@ -727,6 +724,9 @@ def convert_deliveries(spark: SparkSession, root: str, out_dir: str | None = Non
         "delivery_id", "path", "records", (F.col("records") + 2).alias("lines"), "total_amount",
         F.current_timestamp().alias("written_at"), F.lit(SELECTION).alias("selection"))
     manifest.write.mode("append").parquet(f"{out_dir}/manifest")
+    export = wide_export(conv.withColumn("seq", F.col("seq").cast("int")), inp.mapping,
+                         [*RECORD_KEY, "seq"])
+    export.write.mode("append").partitionBy("delivery_id").parquet(f"{out_dir}/wide")
     out["files"] = files
     out["manifest"] = spark.read.parquet(f"{out_dir}/manifest")
     return out

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.codec import decode_cp1252
+from tessera.operators.joins import join_small
+
+SPLIT_ROW_LIMIT = 1_000_000
 
 
 def scan_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
@@ -33,7 +36,9 @@ def scan_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> D
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_path", "_block", "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    joined = raw.join(offsets, ["_path", "_block"])
+    # One row per file split; broadcast while provably small (a million
+    # splits is about 128 TB of input at the default split size).
+    joined = join_small(raw, offsets, on=["_path", "_block"], limit=SPLIT_ROW_LIMIT)
     line_no = (F.col("_base") + (F.col("_mid") - F.col("_first")) + 1).cast("long")
     text = decode_cp1252(F.col("_raw"))
     # A CRLF file read with the default separator handling keeps no CR;
