@@ -310,3 +310,222 @@ ORACLES = {
     "match_test_cases": MATCH_TEST_CASES_SQL,
     "catalog_coverage": CATALOG_COVERAGE_SQL,
 }
+
+
+# Source fields of the wide form, in layout order: (segment, field).
+WIDE_FIELDS = [
+    ("FT", "voat"), ("FT", "panr"), ("FT", "prnr"), ("FT", "kennz"),
+    ("11", "anrede"), ("11", "titel"), ("11", "name"), ("11", "vorname"),
+    ("12", "gebdat"), ("12", "gebname"), ("12", "gebort"), ("13", "plz"), ("13", "ort"),
+    ("14", "strasse"), ("14", "hausnr"), ("15", "iban"), ("15", "bic"),
+    ("36B", "variante"), ("36B", "menge"), ("36E", "variante"), ("36E", "menge"), ("36E", "kennz"),
+    ("61", "zlbe"), ("61", "zlbt"), ("61", "zlzr"), ("61", "zlte"), ("61", "zw"),
+    ("71", "zlbt"), ("72", "zlbt"), ("74", "zlbt"), ("76", "zlbt"), ("76", "temp"),
+    ("B7", "plz"), ("B7", "ort"), ("B8", "strasse"), ("B8", "hausnr"),
+    ("M7", "plz"), ("M7", "ort"), ("M8", "strasse"), ("M8", "hausnr"),
+    ("60", "kvdb"), ("60", "pvdb"), ("60", "steuer"), ("60", "pfand"),
+    ("65", "kvnr"), ("65", "beitrag"), ("65", "satz"), ("65", "beginn"),
+    ("66", "beitrag"), ("66", "satz"), ("66", "beginn"), ("ST01", "prio"), ("SO02", "freitext"),
+]
+
+
+def _field_sql(body: str, seg: str, fld: str) -> str:
+    pos = f"source_layout WHERE segment = '{seg}' AND field = '{fld}'"
+    return f"substr({body}, (SELECT start FROM {pos}) + 1, (SELECT width FROM {pos}))"
+
+
+WIDE_SQL = SEGMENT_WALK_SQL + """,
+last_occ AS (
+    SELECT file_name, received_at, line_no, segment, arg_max(body, ordinal) AS body
+    FROM segs GROUP BY file_name, received_at, line_no, segment
+),
+pos AS (SELECT segment, field, start + 1 AS s, width AS w FROM source_layout),
+wide AS (
+    SELECT o.file_name, o.received_at, o.line_no,
+""" + ",\n".join(
+    f"        max(CASE WHEN o.segment = '{s}' THEN substr(o.body, (SELECT s FROM pos WHERE segment = '{s}' "
+    f"AND field = '{c}'), (SELECT w FROM pos WHERE segment = '{s}' AND field = '{c}')) END) AS S{s}_{c}"
+    for s, c in WIDE_FIELDS) + """
+    FROM last_occ o
+    GROUP BY o.file_name, o.received_at, o.line_no
+)
+"""
+
+PARSE_WIDE_SQL = WIDE_SQL + """
+SELECT * FROM wide
+"""
+
+UNION_RECORDS_SQL = SEGMENT_WALK_SQL + """
+SELECT file_name, received_at, line_no, CAST(ordinal AS INTEGER) AS ordinal, segment,
+""" + ",\n".join(
+    f"    CASE WHEN segment = '{s}' THEN {_field_sql('body', s, c)} END AS S{s}_{c}"
+    for s, c in WIDE_FIELDS) + """
+FROM segs
+"""
+
+AMOUNTS_SQL = WIDE_SQL + """,
+amounts AS (
+    SELECT *,
+        CASE WHEN S61_zlbt IS NOT NULL THEN '61' WHEN S71_zlbt IS NOT NULL THEN '71'
+             WHEN S72_zlbt IS NOT NULL THEN '72' WHEN S76_zlbt IS NOT NULL THEN '76' ELSE 'none' END AS source,
+        replace(CASE WHEN S61_zlbt IS NOT NULL THEN S61_zlbt WHEN S71_zlbt IS NOT NULL THEN S71_zlbt
+                     WHEN S72_zlbt IS NOT NULL THEN S72_zlbt WHEN S76_zlbt IS NOT NULL THEN substr(S76_temp, 3, 7)
+                END, ' ', '0') AS amount_text
+    FROM wide
+),
+amounted AS (
+    SELECT *, CASE WHEN regexp_full_match(coalesce(amount_text, ''), '[0-9]+')
+                   THEN CAST(amount_text AS BIGINT) ELSE CAST(0 AS BIGINT) END AS amount
+    FROM amounts
+),
+selected_amounts AS (
+    SELECT d.delivery_id, d.delivery_no, a.*
+    FROM amounted a JOIN deliveries d ON d.file_name = a.file_name
+    WHERE a.SFT_voat = '21' AND a.S71_zlbt IS NULL AND a.S72_zlbt IS NULL AND a.S74_zlbt IS NULL
+)
+"""
+
+PAYMENT_AMOUNT_SQL = AMOUNTS_SQL + """
+SELECT file_name, received_at, line_no, source, amount FROM amounted
+"""
+
+DELIVERY_TOTALS_SQL = AMOUNTS_SQL + """
+SELECT delivery_id, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE source <> 'none') AS BIGINT) AS with_amount,
+       CAST(sum(amount) AS BIGINT) AS total_amount
+FROM selected_amounts GROUP BY delivery_id
+"""
+
+RUNNING_TOTAL_SQL = AMOUNTS_SQL + """,
+totals AS (
+    SELECT delivery_id, file_name, received_at, line_no, amount,
+           CAST(sum(amount) OVER (PARTITION BY delivery_id ORDER BY received_at, line_no
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total
+    FROM selected_amounts
+)
+SELECT *, lpad(CAST(total AS VARCHAR), 11, '0') AS total_text FROM totals
+"""
+
+DELIVERY_TRAILER_SQL = AMOUNTS_SQL + """,
+t AS (
+    SELECT delivery_id, any_value(delivery_no) AS delivery_no, count(*) AS n, sum(amount) AS total
+    FROM selected_amounts GROUP BY delivery_id
+)
+SELECT delivery_id,
+       'NCSZ ' || lpad(CAST(n AS VARCHAR), 8, '0') || ' ' || lpad(CAST(n AS VARCHAR), 8, '0') || '00000000'
+       || lpad(CAST(CAST(total AS BIGINT) AS VARCHAR), 13, ' ') || repeat(' ', 34)
+       || lpad(CAST(delivery_no AS VARCHAR), 3, '0') AS trailer
+FROM t
+"""
+
+SURROGATE_ID_SQL = AMOUNTS_SQL + """,
+numbered AS (
+    SELECT s.*, row_number() OVER (PARTITION BY delivery_id ORDER BY received_at, line_no) AS seq,
+           d.fix_ids
+    FROM selected_amounts s JOIN deliveries d USING (delivery_id)
+)
+SELECT delivery_id, file_name, received_at, line_no, SFT_prnr AS prnr_old,
+       CASE WHEN fix_ids THEN '19690000'
+            || CASE WHEN S11_name IS NULL OR substr(S11_name, 1, 1) IN ('+', '=') THEN 'A' ELSE substr(S11_name, 1, 1) END
+            || CASE WHEN S11_name IS NULL THEN '00' ELSE '55' END
+            || lpad(CAST(seq % 1000 AS VARCHAR), 3, '0')
+            ELSE SFT_prnr END AS prnr_new
+FROM numbered
+"""
+
+MAIN_CODES_SQL = SELECTED_SQL + """,
+per_code AS (SELECT delivery_id, panr, count(*) AS n FROM selected GROUP BY delivery_id, panr),
+main AS (
+    SELECT delivery_id, arg_min(panr, (-n, panr)) AS panr FROM per_code GROUP BY delivery_id
+),
+dir AS (SELECT unnest(panrs) AS code, panrs, carrier_id, company_no, short_name FROM carriers),
+main_carrier AS (
+    SELECT m.delivery_id, m.panr, d.carrier_id, d.company_no, d.short_name, d.panrs,
+           CASE WHEN d.code IS NULL THEN '970' ELSE m.panr END AS main_panr,
+           CASE WHEN d.code IS NULL THEN ['970'] ELSE d.panrs END AS allowed
+    FROM main m LEFT JOIN dir d ON d.code = m.panr
+)
+"""
+
+REPAIR_CARRIER_CODE_SQL = MAIN_CODES_SQL + """
+SELECT s.delivery_id, s.file_name, s.received_at, s.line_no, s.panr AS panr_old,
+       CASE WHEN dl.fix_carrier AND NOT list_contains(m.allowed, s.panr) THEN m.main_panr ELSE s.panr END AS panr_new
+FROM selected s JOIN main_carrier m USING (delivery_id) JOIN deliveries dl USING (delivery_id)
+"""
+
+DELIVERY_HEADER_SQL = MAIN_CODES_SQL + """,
+carrier AS (
+    SELECT delivery_id,
+           CASE WHEN carrier_id IS NULL THEN '90209055' ELSE company_no END AS company_no,
+           CASE WHEN carrier_id IS NULL THEN 'DRV-Bund' ELSE short_name END AS short_name
+    FROM main_carrier
+)
+SELECT c.delivery_id,
+       'VOSZRP ' || rpad(c.company_no, 8, ' ') || '99999999' || strftime(d.order_date, '%d%m%y')
+       || rpad(c.short_name, 15, ' ') || rpad('DBP Rente', 15, ' ') || 'ZA' || rpad(d.accounting_month, 5, ' ')
+       || lpad(CAST(d.shipment_no AS VARCHAR), 4, ' ') || repeat(' ', 7)
+       || lpad(CAST(d.delivery_no AS VARCHAR), 3, '0') AS header
+FROM carrier c JOIN deliveries d USING (delivery_id)
+WHERE c.company_no IS NOT NULL AND c.short_name IS NOT NULL
+"""
+
+LATEST_RECORD_PER_CASE_SQL = SEGMENT_WALK_SQL + """,
+ranked AS (
+    SELECT prnr, file_name, received_at, line_no, voat, panr,
+           row_number() OVER (PARTITION BY prnr ORDER BY received_at DESC, file_name DESC, line_no DESC) AS rk
+    FROM ft
+)
+SELECT prnr, file_name, received_at, line_no, voat, panr FROM ranked WHERE rk = 1
+"""
+
+COMPOSE_VIEW_SQL = SEGMENT_WALK_SQL + """,
+lead_rows AS (SELECT file_name, received_at, line_no, body FROM segs WHERE ordinal = 0),
+s11 AS (SELECT file_name, received_at, line_no, body FROM segs WHERE segment = '11'),
+s13 AS (SELECT file_name, received_at, line_no, body FROM segs WHERE segment = '13'),
+s61 AS (SELECT file_name, received_at, line_no, body FROM segs WHERE segment = '61')
+SELECT l.file_name, l.received_at, l.line_no,
+       """ + ", ".join(f"{_field_sql('l.body', 'FT', c)} AS {c}" for c in ("voat", "panr", "prnr", "kennz")) + """,
+       """ + ",\n       ".join(f"{_field_sql(f'a{s}.body', s, c)} AS SA_{s}_{c}" for s, c in WIDE_FIELDS
+                               if s in ("11", "13", "61")) + """
+FROM lead_rows l
+LEFT JOIN s11 a11 ON a11.file_name = l.file_name AND a11.received_at = l.received_at AND a11.line_no = l.line_no
+LEFT JOIN s13 a13 ON a13.file_name = l.file_name AND a13.received_at = l.received_at AND a13.line_no = l.line_no
+LEFT JOIN s61 a61 ON a61.file_name = l.file_name AND a61.received_at = l.received_at AND a61.line_no = l.line_no
+"""
+
+ORACLES.update({
+    "parse_wide": PARSE_WIDE_SQL,
+    "union_records": UNION_RECORDS_SQL,
+    "payment_amount": PAYMENT_AMOUNT_SQL,
+    "delivery_totals": DELIVERY_TOTALS_SQL,
+    "running_total": RUNNING_TOTAL_SQL,
+    "delivery_trailer": DELIVERY_TRAILER_SQL,
+    "surrogate_id": SURROGATE_ID_SQL,
+    "repair_carrier_code": REPAIR_CARRIER_CODE_SQL,
+    "delivery_header": DELIVERY_HEADER_SQL,
+    "latest_record_per_case": LATEST_RECORD_PER_CASE_SQL,
+    "compose_view": COMPOSE_VIEW_SQL,
+})
+
+NORMALIZE_COLUMNS_SQL = "SELECT file_name, received_at, line_no, " + ", ".join(
+    [f"{c} AS SFT_{c}" for c in ("voat", "panr", "prnr", "kennz")]
+    + [f"SA_{s}_{c} AS S{s}_{c}" for s, c in WIDE_FIELDS if s in ("11", "13", "61")]
+) + " FROM (" + COMPOSE_VIEW_SQL + ")"
+
+SELECT_RECORDS_SQL = WIDE_SQL + """
+SELECT file_name, received_at, line_no, SFT_voat AS voat, SFT_panr AS panr, SFT_prnr AS prnr,
+       S61_zlzr AS zlzr
+FROM wide WHERE SFT_voat = '21' AND S61_zlzr IN ('3', '6', '9')
+ORDER BY file_name, received_at, line_no
+LIMIT 1000
+"""
+
+CASE_ID_COLLISIONS_SQL = "SELECT delivery_id, prnr_new, CAST(count(*) AS BIGINT) AS records FROM (" \
+    + SURROGATE_ID_SQL + ") s JOIN deliveries d USING (delivery_id) WHERE d.fix_ids " \
+    "GROUP BY delivery_id, prnr_new HAVING count(*) > 1"
+
+ORACLES.update({
+    "normalize_columns": NORMALIZE_COLUMNS_SQL,
+    "select_records": SELECT_RECORDS_SQL,
+    "case_id_collisions": CASE_ID_COLLISIONS_SQL,
+})

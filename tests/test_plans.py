@@ -33,3 +33,31 @@ def test_catalogue_match_is_an_equi_join(spark, sf_small):
 def test_numbering_windows_are_bucketed(spark, sf_small):
     plan = _plan(Q.sequence_number(spark, sf_small))
     assert "_bucket" in plan
+
+
+LAZY_JOBS = ["parse_segments", "slice_fields", "parse_wide", "parse_rejects", "union_records",
+             "exclude_segments", "select_records", "segment_profile", "segment_set_profile",
+             "late_files", "resent_files", "carrier_directory_codes", "carrier_directory_check",
+             "lookup_carrier", "unknown_carrier_codes", "carrier_month_profile",
+             "approx_distinct_cases", "amount_quantiles", "select_delivery_records",
+             "payment_amount", "sequence_number", "running_total", "delivery_totals",
+             "delivery_trailer", "main_carrier_code", "repair_carrier_code", "delivery_header",
+             "detect_segments", "record_length", "map_fields", "format_fields", "enforce_codes",
+             "code_list_violations", "unmapped_fields", "generate_fields", "payment_start",
+             "payment_start_changes", "surrogate_id", "case_id_collisions", "mask_iban",
+             "mask_addresses", "render_records", "export_converted_wide", "compose_view",
+             "normalize_columns", "clean_text", "catalog_coverage"]
+
+
+def test_no_pairwise_joins_or_python(spark, sf_small):
+    for name in LAZY_JOBS:
+        plan = _plan(getattr(Q, name)(spark, sf_small))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert bad not in plan, (name, bad)
+
+
+def test_one_deduplication_per_job(spark, sf_small):
+    for name in ("parse_wide", "carrier_month_profile", "map_fields", "segment_profile"):
+        plan = _plan(getattr(Q, name)(spark, sf_small))
+        scans = plan.count("payment_lines.parquet")
+        assert scans == 1, (name, scans)
