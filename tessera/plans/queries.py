@@ -177,7 +177,9 @@ def _selected_parsed(inp: Inputs) -> DataFrame:
         work_root(inp.spark)
         sel = D.select_delivery_records(inp.parsed, inp.table("deliveries"), inp.layout,
                                         deliveries_small=inp.is_small("deliveries"))
-        inp.__dict__["_selected"] = sel.checkpoint()
+        slim = sel.select(*LINE_KEY, "line", "has_lead", "seg_keys", "seg_bodies",
+                          *[c for c in D.DELIVERY_COLUMNS if c != "file_name"])
+        inp.__dict__["_selected"] = slim.checkpoint()
     return inp.__dict__["_selected"]
 
 
