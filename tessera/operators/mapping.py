@@ -151,14 +151,14 @@ def fit_python(value: str, width: int, pad_kind: str) -> str:
 
 
 def with_values(prepared: DataFrame, layout: SourceLayout, mapping: FieldMapping,
-                codes: CodeLists | None = None) -> DataFrame:
+                codes: CodeLists | None = None, only: list[MappingRow] | None = None) -> DataFrame:
     """Add, per non-keyword mapping row, the raw value ``_r<n>``, the fitted
     value ``_f<n>`` and (with ``codes``) the code-checked value ``_c<n>``.
 
     Each stage is its own projection over column references, which keeps
     generated code small however wide the mapping is.
     """
-    rows = [r for r in mapping.rows if r.keyword is None]
+    rows = [r for r in (only or mapping.rows) if r.keyword is None]
     step = prepared.selectExpr("*", *[f"{raw_value_sql(r, layout)} AS {RAW}{r.row_no}" for r in rows])
     step = step.selectExpr("*", *[f"{fit_sql(RAW + str(r.row_no), r.width, r.pad_kind)} "
                                   f"AS {FORMATTED}{r.row_no}" for r in rows])

@@ -328,7 +328,7 @@ def _coded(inp: Inputs) -> DataFrame:
         return inp.spark.createDataFrame(
             [], "file_name string, received_at timestamp, line_no bigint, row_no int, "
                 "field string, value_before string, value_after string")
-    vals = MP.with_values(_prepared_wide(inp), inp.layout, inp.mapping, inp.codes)
+    vals = MP.with_values(_prepared_wide(inp), inp.layout, inp.mapping, inp.codes, only=rows)
     return (vals.select(*LINE_KEY, F.explode(F.array_compact(F.array(*items))).alias("c"))
             .select(*LINE_KEY, "c.row_no", "c.field", "c.value_before", "c.value_after"))
 
@@ -376,9 +376,12 @@ def _payment_starts(inp: Inputs, intended: bool) -> DataFrame:
     from tessera.functions.dates import with_payment_start
     wide = _prepared_wide(inp).where(F.col("S61_zlbe").isNotNull())
     dl = inp.table("deliveries").select("delivery_id", "file_name", "accounting_month")
-    rows = MP.with_values(join_small(wide, dl, on="file_name", known_small=inp.is_small("deliveries")),
-                          inp.layout, inp.mapping, inp.codes)
     m = inp.mapping
+    needed = {("61", "zahlungsbeginnZLBE"), ("FT", "voat"), ("61", "zahlungszeitraumZLZR"),
+              ("61", "zahlungsterminZLTE")}
+    used = [r for r in m.rows if (r.target_segment, r.target_field) in needed]
+    rows = MP.with_values(join_small(wide, dl, on="file_name", known_small=inp.is_small("deliveries")),
+                          inp.layout, m, inp.codes, only=used)
 
     def checked(seg, name):
         r = next(r for r in m.rows if r.target_segment == seg and r.target_field == name)
@@ -449,9 +452,9 @@ def surrogate_id_intended(spark: SparkSession, root: str) -> DataFrame:
     """Replacement case ids with the real birth date and intended gender code."""
     from tessera.operators import masking as M
     inp = Inputs(spark, root)
-    recs = MP.with_values(delivery_records(inp), inp.layout, inp.mapping, inp.codes)
     anrede = next(r for r in inp.mapping.rows
                   if r.target_segment == "11" and r.target_field == "anrede")
+    recs = MP.with_values(delivery_records(inp), inp.layout, inp.mapping, inp.codes, only=[anrede])
     has_11 = F.col("S11_anrede").isNotNull()
     staged = recs.select(*RECORD_KEY, "fix_ids", "seq", "SFT_prnr", "S11_name", has_11.alias("_h11"),
                          M.intended_birth(F.col("S12_gebdat")).alias("_birth"),

@@ -529,3 +529,53 @@ ORACLES.update({
     "select_records": SELECT_RECORDS_SQL,
     "case_id_collisions": CASE_ID_COLLISIONS_SQL,
 })
+
+
+def _checked_sql(value: str, label: str) -> str:
+    listed = f"(SELECT code FROM code_lists WHERE field = '{label}')"
+    first = f"(SELECT code FROM code_lists WHERE field = '{label}' AND position = 1)"
+    return f"CASE WHEN {value} IN {listed} THEN {value} ELSE {first} END"
+
+
+def _payment_start_sql(quarter_third_test: str) -> str:
+    return WIDE_SQL + """,
+inputs AS (
+    SELECT d.delivery_id, w.file_name, w.received_at, w.line_no,
+           replace(w.S61_zlbe, ' ', '0') AS zlbe_old,
+           """ + _checked_sql("replace(w.SFT_voat, ' ', '0')", "FT - voat") + """ AS voat,
+           """ + _checked_sql("replace(w.S61_zlzr, ' ', '0')", "61 - zahlungszeitraumZLZR") + """ AS p,
+           """ + _checked_sql("replace(w.S61_zlte, ' ', '0')", "61 - zahlungsterminZLTE") + """ AS t,
+           make_date(2000 + CAST(substr(d.accounting_month, 4, 2) AS INTEGER),
+                     CAST(substr(d.accounting_month, 1, 2) AS INTEGER), 1) AS b
+    FROM wide w JOIN deliveries d ON d.file_name = w.file_name
+    WHERE w.S61_zlbe IS NOT NULL
+),
+shifted AS (
+    SELECT *, CASE WHEN t = '0' THEN b ELSE CAST(b - INTERVAL 1 MONTH AS DATE) END AS d FROM inputs
+),
+parts AS (SELECT *, month(d) AS dm, year(d) AS y, month(b) AS bm FROM shifted)
+SELECT delivery_id, file_name, received_at, line_no, zlbe_old,
+       CASE WHEN voat IN ('70', '71', '72') OR zlbe_old = '000000' THEN zlbe_old
+            WHEN p = '3' THEN CASE WHEN dm BETWEEN 2 AND 4 THEN y || '04'
+                                   WHEN """ + quarter_third_test + """ BETWEEN 1 AND 7 THEN y || '07'
+                                   WHEN dm BETWEEN 1 AND 10 THEN y || '10'
+                                   ELSE (y + 1) || '01' END
+            WHEN p = '6' THEN CASE WHEN dm BETWEEN 2 AND 7 THEN y || '07' ELSE (y + 1) || '01' END
+            WHEN p = '9' THEN CASE WHEN dm BETWEEN 2 AND 7 THEN y || '07' ELSE (y + 1) || '07' END
+            ELSE strftime(d, '%Y%m') END AS zlbe_new
+FROM parts
+"""
+
+
+PAYMENT_START_SQL = _payment_start_sql("bm")
+PAYMENT_START_INTENDED_SQL = _payment_start_sql("dm")
+PAYMENT_START_CHANGES_SQL = "SELECT delivery_id, CAST(count(*) AS BIGINT) AS records, " \
+    "CAST(count(*) FILTER (WHERE zlbe_new <> zlbe_old) AS BIGINT) AS changed, " \
+    "CAST(count(*) FILTER (WHERE zlbe_old = '000000') AS BIGINT) AS kept_zero FROM (" \
+    + PAYMENT_START_SQL + ") GROUP BY delivery_id"
+
+ORACLES.update({
+    "payment_start": PAYMENT_START_SQL,
+    "payment_start_intended": PAYMENT_START_INTENDED_SQL,
+    "payment_start_changes": PAYMENT_START_CHANGES_SQL,
+})
