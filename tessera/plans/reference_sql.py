@@ -579,3 +579,131 @@ ORACLES.update({
     "payment_start_intended": PAYMENT_START_INTENDED_SQL,
     "payment_start_changes": PAYMENT_START_CHANGES_SQL,
 })
+
+
+# Canonical order of target segments in a converted record.
+TARGET_ORDER_SQL = "['FT', '11', '13', '14', '05', '12', '15', '16', '17', '19', '90', '95', 'B3', " \
+    "'B4', 'B5', 'M1', 'M3', 'M4', 'PZ', " + ", ".join(f"'{n}'" for n in range(60, 80)) + ", '91']"
+
+
+def _zero_fit_sql(v: str, w: str) -> str:
+    s = f"replace({v}, ' ', '0')"
+    return (f"CASE WHEN (starts_with({s}, '+') OR starts_with({s}, '-')) AND length({s}) < {w} "
+            f"THEN substr({s}, 1, 1) || right(repeat('0', {w}) || substr({s}, 2), {w} - 1) "
+            f"ELSE right(repeat('0', {w}) || {s}, {w}) END")
+
+
+MAPPING_SQL = WIDE_SQL + """,
+uv AS (
+    UNPIVOT wide ON COLUMNS(* EXCLUDE (file_name, received_at, line_no)) INTO NAME col VALUE v
+),
+slots AS (
+    SELECT row_no, target_segment, 1 AS slot, src_segment AS seg, src_field AS fld FROM field_mapping
+    UNION ALL SELECT row_no, target_segment, 2, src_segment_2, src_field_2 FROM field_mapping
+    UNION ALL SELECT row_no, target_segment, 3, src_segment_3, src_field_3 FROM field_mapping
+),
+activating AS (
+    SELECT col, target_segment FROM (
+        SELECT 'S' || seg || '_' || fld AS col, target_segment,
+               row_number() OVER (PARTITION BY 'S' || seg || '_' || fld ORDER BY slot, row_no) AS rk
+        FROM slots WHERE seg IS NOT NULL AND fld IS NOT NULL
+    ) WHERE rk = 1
+),
+present AS (
+    SELECT DISTINCT u.file_name, u.received_at, u.line_no, a.target_segment
+    FROM uv u JOIN activating a USING (col)
+),
+widths AS (SELECT target_segment, sum(width) AS w FROM field_mapping GROUP BY target_segment),
+pairs AS (
+    SELECT p.file_name, p.received_at, p.line_no, m.*,
+           CASE WHEN m.pad_kind = 'zero' THEN repeat('0', m.width) ELSE repeat(' ', m.width) END AS dflt
+    FROM present p JOIN field_mapping m ON m.target_segment = p.target_segment
+    WHERE m.src_field IS NULL OR NOT starts_with(m.src_field, '#')
+),
+looked AS (
+    SELECT p.*, u1.v AS v1, u2.v AS v2, u3.v AS v3
+    FROM pairs p
+    LEFT JOIN uv u1 ON u1.file_name = p.file_name AND u1.received_at = p.received_at
+         AND u1.line_no = p.line_no AND u1.col = 'S' || p.src_segment || '_' || p.src_field
+    LEFT JOIN uv u2 ON u2.file_name = p.file_name AND u2.received_at = p.received_at
+         AND u2.line_no = p.line_no AND u2.col = 'S' || p.src_segment_2 || '_' || p.src_field_2
+    LEFT JOIN uv u3 ON u3.file_name = p.file_name AND u3.received_at = p.received_at
+         AND u3.line_no = p.line_no AND u3.col = 'S' || p.src_segment_3 || '_' || p.src_field_3
+),
+mapped AS (
+    SELECT file_name, received_at, line_no, row_no, target_segment, target_field, width, pad_kind,
+        CASE WHEN target_field = 'satzartbezeichnungSZAT' THEN target_segment
+             WHEN src_segment IS NULL OR src_field IS NULL OR src_field = 'n.a.' THEN dflt
+             ELSE coalesce(v1, CASE WHEN coalesce(starts_with(src_field_2, '#'), false) THEN dflt
+                 ELSE coalesce(v2, CASE WHEN coalesce(starts_with(src_field_3, '#'), false) THEN dflt
+                     ELSE coalesce(v3, dflt) END) END) END AS value
+    FROM looked
+),
+formatted AS (
+    SELECT *, CASE WHEN pad_kind = 'zero' THEN """ + _zero_fit_sql("value", "width") + """
+                   ELSE rpad(value, width, ' ') END AS fvalue
+    FROM mapped
+),
+coded AS (
+    SELECT f.*, f.target_segment || ' - ' || f.target_field AS field,
+           CASE WHEN f.fvalue IN (SELECT code FROM code_lists c WHERE c.field = f.target_segment || ' - ' || f.target_field)
+                THEN f.fvalue
+                ELSE (SELECT CASE WHEN f.pad_kind = 'zero' THEN """ + _zero_fit_sql("c.code", "f.width") + """
+                                  ELSE rpad(c.code, f.width, ' ') END
+                      FROM code_lists c WHERE c.field = f.target_segment || ' - ' || f.target_field
+                      AND c.position = 1) END AS cvalue
+    FROM formatted f
+    WHERE f.target_segment || ' - ' || f.target_field IN (SELECT field FROM code_lists WHERE field <> '15 - iban')
+)
+"""
+
+DETECT_SEGMENTS_SQL = MAPPING_SQL + """
+SELECT file_name, received_at, line_no,
+       list(target_segment ORDER BY list_position(""" + TARGET_ORDER_SQL + """, target_segment)) AS segments
+FROM present GROUP BY file_name, received_at, line_no
+"""
+
+RECORD_LENGTH_SQL = MAPPING_SQL + """
+SELECT p.file_name, p.received_at, p.line_no, CAST(1 + sum(w.w) AS INTEGER) AS record_length
+FROM present p JOIN widths w USING (target_segment)
+GROUP BY p.file_name, p.received_at, p.line_no
+"""
+
+MAP_FIELDS_SQL = MAPPING_SQL + """
+SELECT file_name, received_at, line_no, CAST(row_no AS INTEGER) AS row_no, value FROM mapped
+"""
+
+FORMAT_FIELDS_SQL = MAPPING_SQL + """
+SELECT file_name, received_at, line_no, CAST(row_no AS INTEGER) AS row_no, fvalue AS value FROM formatted
+"""
+
+ENFORCE_CODES_SQL = MAPPING_SQL + """
+SELECT file_name, received_at, line_no, CAST(row_no AS INTEGER) AS row_no, field,
+       fvalue AS value_before, cvalue AS value_after
+FROM coded
+"""
+
+CODE_LIST_VIOLATIONS_SQL = MAPPING_SQL + """
+SELECT field, CAST(count(*) AS BIGINT) AS checked,
+       CAST(count(*) FILTER (WHERE fvalue <> cvalue) AS BIGINT) AS violations,
+       CAST(count(DISTINCT fvalue) FILTER (WHERE fvalue <> cvalue) AS BIGINT) AS distinct_bad
+FROM coded GROUP BY field
+"""
+
+UNMAPPED_FIELDS_SQL = MAPPING_SQL + """,
+used AS (SELECT DISTINCT 'S' || seg || '_' || fld AS col FROM slots WHERE seg IS NOT NULL AND fld IS NOT NULL)
+SELECT l.segment, l.field, CAST(count(*) AS BIGINT) AS lines
+FROM uv u JOIN source_layout l ON u.col = 'S' || l.segment || '_' || l.field
+WHERE u.col NOT IN (SELECT col FROM used)
+GROUP BY l.segment, l.field
+"""
+
+ORACLES.update({
+    "detect_segments": DETECT_SEGMENTS_SQL,
+    "record_length": RECORD_LENGTH_SQL,
+    "map_fields": MAP_FIELDS_SQL,
+    "format_fields": FORMAT_FIELDS_SQL,
+    "enforce_codes": ENFORCE_CODES_SQL,
+    "code_list_violations": CODE_LIST_VIOLATIONS_SQL,
+    "unmapped_fields": UNMAPPED_FIELDS_SQL,
+})
