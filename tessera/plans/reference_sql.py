@@ -707,3 +707,45 @@ ORACLES.update({
     "code_list_violations": CODE_LIST_VIOLATIONS_SQL,
     "unmapped_fields": UNMAPPED_FIELDS_SQL,
 })
+
+
+GENERATE_FIELDS_SQL = MAPPING_SQL + AMOUNTS_SQL[len(WIDE_SQL):] + """,
+numbered AS (
+    SELECT s.delivery_id, s.file_name, s.received_at, s.line_no, d.order_date,
+           row_number() OVER (PARTITION BY s.delivery_id ORDER BY s.received_at, s.line_no) AS seq,
+           sum(s.amount) OVER (PARTITION BY s.delivery_id ORDER BY s.received_at, s.line_no
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
+    FROM selected_amounts s JOIN deliveries d USING (delivery_id)
+),
+lengths AS (
+    SELECT p.file_name, p.received_at, p.line_no, 1 + sum(w.w) AS record_length
+    FROM present p JOIN widths w USING (target_segment) GROUP BY p.file_name, p.received_at, p.line_no
+)
+SELECT n.delivery_id, n.file_name, n.received_at, n.line_no, CAST(m.row_no AS INTEGER) AS row_no,
+       m.src_field AS keyword,
+       CASE m.src_field
+           WHEN '#laenge' THEN repeat('0', m.width)
+           WHEN '#auftragsdatum' THEN CASE WHEN m.pad_kind = 'zero'
+               THEN """ + _zero_fit_sql("strftime(n.order_date, '%Y%m%d')", "m.width") + """
+               ELSE rpad(strftime(n.order_date, '%Y%m%d'), m.width, ' ') END
+           WHEN '#laufendeNr' THEN lpad(CAST(n.seq AS VARCHAR), m.width, '0')
+           WHEN '#beitragssumme' THEN lpad(CAST(CAST(n.total AS BIGINT) AS VARCHAR), m.width, '0')
+           WHEN '#gesamtlaenge' THEN lpad(CAST(CAST(l.record_length AS BIGINT) AS VARCHAR), m.width, '0')
+           ELSE CASE WHEN m.pad_kind = 'zero' THEN repeat('0', m.width) ELSE repeat(' ', m.width) END
+       END AS value
+FROM numbered n
+JOIN present p ON p.file_name = n.file_name AND p.received_at = n.received_at AND p.line_no = n.line_no
+JOIN field_mapping m ON m.target_segment = p.target_segment AND starts_with(m.src_field, '#')
+JOIN lengths l ON l.file_name = n.file_name AND l.received_at = n.received_at AND l.line_no = n.line_no
+"""
+
+RECORD_CROSSWALK_SQL = "SELECT q.delivery_id, q.seq, s.prnr_old AS prnr_original, s.prnr_new, " \
+    "r.panr_old AS panr_original, r.panr_new, '21' AS voat FROM (" + SEQUENCE_NUMBER_SQL + ") q " \
+    "JOIN (" + SURROGATE_ID_SQL + ") s USING (delivery_id, file_name, received_at, line_no) " \
+    "JOIN (" + REPAIR_CARRIER_CODE_SQL + ") r USING (delivery_id, file_name, received_at, line_no) " \
+    "JOIN deliveries d USING (delivery_id) WHERE d.fix_ids"
+
+ORACLES.update({
+    "generate_fields": GENERATE_FIELDS_SQL,
+    "record_crosswalk": RECORD_CROSSWALK_SQL,
+})
