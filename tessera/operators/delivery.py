@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tessera.functions.fixed_width import digits_or_zero, zero_filled
 from tessera.operators.joins import join_small
 from tessera.operators.ordering import number_in_order
-from tessera.operators.parse import LINE_KEY
 from tessera.sources.layouts import SourceLayout, column_name
 
 RECORD_ORDER = ["received_at", "line_no"]

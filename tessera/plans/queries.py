@@ -17,7 +17,6 @@ from tessera.operators import parse as P
 from tessera.operators import profiles as PR
 from tessera.operators.joins import join_small
 from tessera.plans.inputs import Inputs
-from tessera.sources.layouts import column_name
 
 LINE_KEY = P.LINE_KEY
 
