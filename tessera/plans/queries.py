@@ -168,18 +168,17 @@ def _selected_parsed(inp: Inputs) -> DataFrame:
     """Selected records of every delivery with their parsed chain.
 
     Several branches of a delivery job read them (numbering, main codes,
-    the records themselves), so they are written once as a Parquet table in
-    the shared work folder: the source lines are scanned, deduplicated and
-    parsed once per job, and the lineage is cut for retries."""
+    the records themselves), so they are written once as a reliable
+    checkpoint in the shared checkpoint folder: the source lines are scanned,
+    deduplicated and parsed once per job, and the lineage is cut for retries."""
     if "_selected" not in inp.__dict__:
-        from tessera.session import new_work_dir
+        from tessera.session import work_root
+        work_root(inp.spark)
         sel = D.select_delivery_records(inp.parsed, inp.table("deliveries"), inp.layout,
                                         deliveries_small=inp.is_small("deliveries"))
         slim = sel.select(*LINE_KEY, "line", "has_lead", "seg_keys", "seg_bodies",
                           *[c for c in D.DELIVERY_COLUMNS if c != "file_name"])
-        path = new_work_dir(inp.spark, "selected")
-        slim.write.parquet(path)
-        inp.__dict__["_selected"] = inp.spark.read.parquet(path)
+        inp.__dict__["_selected"] = slim.checkpoint()
     return inp.__dict__["_selected"]
 
 
