@@ -40,8 +40,14 @@ def parse_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Lines whose chain breaks: offset, tag, reason and kept segments."""
-    return P.rejects_from_parsed(Inputs(spark, root).parsed)
+    """Lines whose chain breaks: offset, tag, reason and kept segments.
+
+    Exact repeats of a line give identical reject rows, so the walk runs on
+    the raw lines and only the (few) reject rows are deduplicated: the full
+    input is never shuffled."""
+    from tessera.sources.tables import read_table
+    raw = read_table(spark, root, "payment_lines").select(*LINE_KEY, "line")
+    return P.rejects_from_parsed(P.parse_lines(raw, Inputs(spark, root).layout)).dropDuplicates()
 
 
 def union_records(spark: SparkSession, root: str) -> DataFrame:
