@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.convert import target_column
@@ -10,7 +11,9 @@ from tessera.plans.inputs import Inputs
 from tessera.session import local_path, new_work_dir
 
 
-def test_converted_records_properties(spark, sf_mid):
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_converted_records_properties(spark, request, which):
+    sf_mid = request.getfixturevalue(which)
     inp = Inputs(spark, sf_mid)
     conv = Q.converted_records(inp)
     rows = conv.select("delivery_id", "seq", "total", "record_length", "line", "fix_ids",
