@@ -161,6 +161,8 @@ def write_delivery_files(lines: DataFrame, out_dir: str, line_sep: str = "\r\n")
     (lines.repartition(n, "delivery_id").sortWithinPartitions("delivery_id", "line_no")
      .select("delivery_id", encode_cp1252(F.col("line")).cast("string").alias("value"))
      .write.partitionBy("delivery_id").option("lineSep", line_sep).text(out_dir))
-    written = spark.read.text(out_dir).select(F.col("delivery_id").cast("bigint"),
-                                              F.col("_metadata.file_path").alias("path"))
-    return written.distinct()
+    # List the written files without reading them: the binary-file source
+    # reads contents only when the content column is asked for.
+    written = spark.read.format("binaryFile").load(out_dir).select(
+        F.col("delivery_id").cast("bigint"), F.col("path"))
+    return written
