@@ -153,7 +153,8 @@ def fit_python(value: str, width: int, pad_kind: str) -> str:
 def with_values(prepared: DataFrame, layout: SourceLayout, mapping: FieldMapping,
                 codes: CodeLists | None = None, only: list[MappingRow] | None = None) -> DataFrame:
     """Add, per non-keyword mapping row, the raw value ``_r<n>``, the fitted
-    value ``_f<n>`` and (with ``codes``) the code-checked value ``_c<n>``.
+    value ``_f<n>`` and (with ``codes``, for coded fields) the code-checked
+    value ``_c<n>``; see :func:`checked_name`.
 
     Each stage is its own projection over column references, which keeps
     generated code small however wide the mapping is.
@@ -166,14 +167,24 @@ def with_values(prepared: DataFrame, layout: SourceLayout, mapping: FieldMapping
         return step
     out = []
     for r in rows:
+        if not is_coded(r, codes):
+            continue
         allowed = codes.codes(r.label)
         v = f"{FORMATTED}{r.row_no}"
-        if allowed is not None and r.label != IBAN_POOL_FIELD:
-            listed = ", ".join(lit(a) for a in allowed)
-            first = fit_python(allowed[0], r.width, r.pad_kind)
-            v = f"CASE WHEN {v} IN ({listed}) THEN {v} ELSE {lit(first)} END"
-        out.append(f"{v} AS {CHECKED}{r.row_no}")
-    return step.selectExpr("*", *out)
+        listed = ", ".join(lit(a) for a in allowed)
+        first = fit_python(allowed[0], r.width, r.pad_kind)
+        out.append(f"CASE WHEN {v} IN ({listed}) THEN {v} ELSE {lit(first)} END AS {CHECKED}{r.row_no}")
+    return step.selectExpr("*", *out) if out else step
+
+
+def is_coded(row: MappingRow, codes: CodeLists) -> bool:
+    return row.keyword is None and row.label != IBAN_POOL_FIELD and codes.codes(row.label) is not None
+
+
+def checked_name(row: MappingRow, codes: CodeLists) -> str:
+    """Column of a row's value after the code check: its own column for
+    coded fields, the fitted value for all others (which the check passes)."""
+    return f"{CHECKED if is_coded(row, codes) else FORMATTED}{row.row_no}"
 
 
 def drop_values(df: DataFrame) -> DataFrame:

@@ -390,7 +390,7 @@ def _payment_starts(inp: Inputs, intended: bool) -> DataFrame:
 
     def checked(seg, name):
         r = next(r for r in m.rows if r.target_segment == seg and r.target_field == name)
-        return MP.value_col(MP.CHECKED, r)
+        return F.col(MP.checked_name(r, inp.codes))
 
     inputs = rows.select(*RECORD_KEY, "accounting_month",
                          checked("61", "zahlungsbeginnZLBE").alias("zlbe_old"),
@@ -463,7 +463,7 @@ def surrogate_id_intended(spark: SparkSession, root: str) -> DataFrame:
     has_11 = F.col("S11_anrede").isNotNull()
     staged = recs.select(*RECORD_KEY, "fix_ids", "seq", "SFT_prnr", "S11_name", has_11.alias("_h11"),
                          M.intended_birth(F.col("S12_gebdat")).alias("_birth"),
-                         MP.value_col(MP.CHECKED, anrede).alias("_anrede"))
+                         F.col(MP.checked_name(anrede, inp.codes)).alias("_anrede"))
     sur = M.surrogate_case_id(F.col("S11_name"), F.col("_h11"), F.col("seq"), birth=F.col("_birth"),
                               gender=M.intended_gender(F.col("_h11"), F.col("_anrede")))
     new = F.when(F.col("fix_ids"), sur).otherwise(F.col("SFT_prnr"))
