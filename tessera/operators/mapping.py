@@ -151,7 +151,8 @@ def fit_python(value: str, width: int, pad_kind: str) -> str:
 
 
 def with_values(prepared: DataFrame, layout: SourceLayout, mapping: FieldMapping,
-                codes: CodeLists | None = None, only: list[MappingRow] | None = None) -> DataFrame:
+                codes: CodeLists | None = None, only: list[MappingRow] | None = None,
+                keep_raw: bool = True) -> DataFrame:
     """Add, per non-keyword mapping row, the raw value ``_r<n>``, the fitted
     value ``_f<n>`` and (with ``codes``, for coded fields) the code-checked
     value ``_c<n>``; see :func:`checked_name`.
@@ -160,9 +161,15 @@ def with_values(prepared: DataFrame, layout: SourceLayout, mapping: FieldMapping
     generated code small however wide the mapping is.
     """
     rows = [r for r in (only or mapping.rows) if r.keyword is None]
-    step = prepared.selectExpr("*", *[f"{raw_value_sql(r, layout)} AS {RAW}{r.row_no}" for r in rows])
-    step = step.selectExpr("*", *[f"{fit_sql(RAW + str(r.row_no), r.width, r.pad_kind)} "
-                                  f"AS {FORMATTED}{r.row_no}" for r in rows])
+    # Text fits read their input once, so without ``keep_raw`` their raw
+    # value is folded into the fit; numeric fits read it several times and
+    # keep it as a column.
+    staged = [r for r in rows if keep_raw or r.pad_kind == "zero"]
+    step = prepared.selectExpr("*", *[f"{raw_value_sql(r, layout)} AS {RAW}{r.row_no}" for r in staged])
+    staged_nos = {r.row_no for r in staged}
+    step = step.selectExpr("*", *[
+        f"{fit_sql(RAW + str(r.row_no) if r.row_no in staged_nos else raw_value_sql(r, layout), r.width, r.pad_kind)} "
+        f"AS {FORMATTED}{r.row_no}" for r in rows])
     if codes is None:
         return step
     out = []
