@@ -10,20 +10,22 @@ from a cache, which is emptied when it is full.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from hashlib import sha256
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # How the vocabulary's authors split texts: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NO_PAIR = np.int32(2**31 - 1)
-CACHED_PIECES = 300_000
+CACHED_PIECES = 500_000
 LONG_PIECE = 256
 MATRIX_CELLS = 1 << 20
 
@@ -66,6 +68,14 @@ class PairTable:
         return out
 
 
+class Numbers(dict):
+    """Numbers keys from 0 in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class Tokenizer:
     """Encodes and decodes with a vocabulary given as the bytes of a rank file.
 
@@ -84,7 +94,7 @@ class Tokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = Numbers()
         self.ids = np.zeros(0, np.int32)
         self.begin = np.zeros(1, np.int64)
 
@@ -94,13 +104,12 @@ class Tokenizer:
             self._forget()
         pieces = [self.split(text) for text in texts]
         flat = list(chain.from_iterable(pieces))
-        new = [p for p in dict.fromkeys(flat) if p not in self.known]
-        if new:
-            ids = self._merge([p.encode() for p in new])
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        before = len(self.known)
+        order = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
+        if len(self.known) > before:
+            ids = self._merge([p.encode() for p in islice(self.known, before, None)])
             ends = np.cumsum([len(i) for i in ids]) + self.begin[-1]
             self.ids, self.begin = np.concatenate([self.ids, *ids]), np.concatenate([self.begin, ends])
-        order = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
         sizes = self.begin[order + 1] - self.begin[order]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         take = np.arange(ends[-1]) + np.repeat(self.begin[order] - ends[:-1], sizes)
@@ -205,10 +214,35 @@ def encode(documents: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN)
     return documents.withColumn("token_ids", F.arrow_udf(ids_of, returnType="array<int>")(F.col("text")))
 
 
+def id_lists(ids: pa.Array) -> Iterator[list[int]]:
+    """The rows of an Arrow array of id lists without nulls."""
+    ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))])
+    values = ids.flatten().to_numpy()
+    return (values[a:b].tolist() for a, b in zip(ends, ends[1:]))
+
+
+def digest(ids: Column) -> Column:
+    """SHA-256, in hexadecimal, of the decimal ids joined by commas."""
+    def apply(lists: pa.Array) -> pa.Array:
+        names = Names()
+        return pa.array([sha256(",".join(map(names.__getitem__, row)).encode()).hexdigest()
+                         for row in id_lists(lists)], pa.string())
+    return F.arrow_udf(apply, returnType="string")(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+class Names(dict):
+    """Decimal names of numbers, each made once."""
+
+    def __missing__(self, number: int) -> str:
+        self[number] = name = str(number)
+        return name
+
+
 def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for; null ids give no bytes."""
     def bytes_of(ids: pa.Array) -> pa.Array:
-        coder = tokenizer(rank_file)
-        return pa.array([coder.decode(row.as_py() or []) for row in ids], pa.binary())
+        return pa.array(map(tokenizer(rank_file).decode, id_lists(ids)), pa.binary())
 
-    return encoded.withColumn("decoded", F.arrow_udf(bytes_of, returnType="binary")(F.col("token_ids")))
+    # A plain expression around the ids keeps them from being computed a second time for this column.
+    ids = F.coalesce("token_ids", F.array().cast("array<int>"))
+    return encoded.withColumn("decoded", F.arrow_udf(bytes_of, returnType="binary")(ids))

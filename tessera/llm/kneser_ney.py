@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.spans import as_bytes, blocks, hash_spans, mix, text_udf
+from tessera.llm.spans import as_bytes, blocks, mix, text_udf
 from tessera.session import local_path, new_work_dir
 
 END, BEGIN = np.uint64(1), np.uint64(2)
@@ -41,7 +41,7 @@ def tokens(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         found = np.full(ends[-1], END)
         is_word = np.ones(ends[-1], bool)
         is_word[ends - 1] = False
-        found[is_word] = hash_spans(block.data, begin, end)
+        found[is_word] = block.hash_spans(begin, end)
         before = np.concatenate([[BEGIN], found[:-1]])
         before[ends[:-1]] = BEGIN
         yield before, found, sizes

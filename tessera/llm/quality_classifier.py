@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.sampling import sample_labelled
-from tessera.llm.spans import Block, blocks, hash_ngrams, hash_spans, text_udf
+from tessera.llm.spans import Block, blocks, hash_ngrams, text_udf
 
 BUCKET_BITS = 14
 NGRAM_BYTES = (3, 4)
@@ -34,7 +34,7 @@ class Model:
 def subwords(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Text index and bucket of each word and character n-gram of a block, case kept."""
     begin, end = block.words()
-    rows, found = [block.rows(begin)], [hash_spans(block.data, begin, end)]
+    rows, found = [block.rows(begin)], [block.hash_spans(begin, end)]
     text_of = np.repeat(np.arange(len(block)), np.diff(block.starts))
     for size in NGRAM_BYTES:
         hashes = hash_ngrams(block.data, size)

@@ -92,7 +92,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     encoded = byte_bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), ranks)
     return byte_bpe.decode(encoded, ranks).select(
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        byte_bpe.digest(F.col("token_ids")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

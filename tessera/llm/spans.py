@@ -10,7 +10,7 @@ block gets a block of its own; no text is ever cut.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +56,20 @@ class Block:
         before = np.concatenate([[False], inside[:-1]])
         return np.flatnonzero(inside & ~before), np.flatnonzero(~inside & before)
 
+    @cached_property
+    def running_hash(self) -> np.ndarray:
+        up = _powers(_table_size(len(self.data)))[0]
+        return np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[self.data] * up[:len(self.data)])])
+
+    def hash_spans(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """64-bit hashes of ``data[begin[i]:end[i]]``, equal for equal bytes in any block.
+
+        A rolling hash: differences of one running sum over the block, shifted to a
+        common origin, so the cost doesn't depend on how the spans overlap.
+        """
+        down = _powers(_table_size(len(self.data)))[1]
+        return mix((self.running_hash[end] - self.running_hash[begin]) * down[begin])
+
     def rows(self, offsets: np.ndarray) -> np.ndarray:
         """The index of the text that holds each of the ascending offsets."""
         return np.repeat(np.arange(len(self)), np.diff(np.searchsorted(offsets, self.starts)))
@@ -85,6 +99,10 @@ def blocks(texts: list[bytes], lower: bool = False) -> Iterator[Block]:
         yield Block(texts[first:], lower)
 
 
+def _table_size(length: int) -> int:
+    return 1 << max(22, length.bit_length())
+
+
 @lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     def row(base: int) -> np.ndarray:
@@ -101,19 +119,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def hash_spans(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hashes of ``data[begin[i]:end[i]]``, equal for equal bytes anywhere.
-
-    A rolling hash: differences of one running sum over the block, shifted to a
-    common origin, so the cost doesn't depend on how the spans overlap.
-    """
-    size = 1 << max(21, int(len(data)).bit_length())
-    up, down = _powers(size)
-    total = np.concatenate([np.zeros(1, np.uint64),
-                            np.cumsum(BYTE_VALUES[data] * up[:len(data)], dtype=np.uint64)])
-    return mix((total[end] - total[begin]) * down[begin])
-
-
 def hash_ngrams(data: np.ndarray, size: int) -> np.ndarray:
     """64-bit hashes of the ``size`` bytes (8 at most) from each offset on, but for the last ones."""
     count = len(data) - size + 1

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.sampling import sample_labelled
-from tessera.llm.spans import Block, blocks, hash_spans, mix, text_udf
+from tessera.llm.spans import Block, blocks, mix, text_udf
 
 FEATURE_BITS = 20
 PREFIX_BYTES = (4, 5, 6, 7)
@@ -58,11 +58,11 @@ def word_features(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Text index and feature of each word and word beginning of a block."""
     begin, end = block.pieces(WORD_BYTES)
     rows = block.rows(begin)
-    found = [(rows, hash_spans(block.data, begin, end))]
+    found = [(rows, block.hash_spans(begin, end))]
     for size in PREFIX_BYTES:
         longer = end - begin > size
         start = begin[longer]
-        found.append((rows[longer], mix(hash_spans(block.data, start, start + size) + np.uint64(size))))
+        found.append((rows[longer], mix(block.hash_spans(start, start + size) + np.uint64(size))))
     features = np.concatenate([f for _, f in found]) >> np.uint64(64 - FEATURE_BITS)
     return np.concatenate([r for r, _ in found]), features.astype(np.int64)
 
@@ -78,17 +78,19 @@ def distinct_features(texts: list[bytes]) -> pa.Array:
     return pa.array(packed, pa.binary())
 
 
-def fit_logistic(inputs: np.ndarray, target: np.ndarray, ridge: float = 2.0, steps: int = 300) -> np.ndarray:
-    """Weights and constant of a logistic regression with a ridge penalty on the weights."""
+def fit_logistic(inputs: np.ndarray, target: np.ndarray, ridge: float = 2.0, steps: int = 12) -> np.ndarray:
+    """Weights and constant of a logistic regression with a ridge penalty, by Newton's method."""
     inputs = np.column_stack([inputs, np.ones(len(inputs))])
-    penalty = np.append(np.full(inputs.shape[1] - 1, ridge), 0)
-    rate = 1 / (np.linalg.norm(inputs, 2) ** 2 / 4 + ridge)
-    weights = ahead = np.zeros(inputs.shape[1])
-    for step in range(steps):
-        gradient = inputs.T @ (sigmoid(inputs @ ahead) - target) + penalty * ahead
-        moved = ahead - rate * gradient
-        ahead = moved + step / (step + 3) * (moved - weights)
-        weights = moved
+    penalty = np.append(np.full(inputs.shape[1] - 1, ridge), 1e-3)
+    weights = np.zeros(inputs.shape[1])
+    for _ in range(steps):
+        chance = sigmoid(inputs @ weights)
+        gradient = inputs.T @ (chance - target) + penalty * weights
+        curvature = (inputs.T * (chance * (1 - chance))) @ inputs + np.diag(penalty)
+        change = np.linalg.solve(curvature, gradient)
+        weights -= change
+        if np.abs(change).max() < 1e-4:
+            break
     return weights
 
 
@@ -117,7 +119,7 @@ def best_threshold(scores: np.ndarray, target: np.ndarray) -> float:
     return float((scores[order[best]] + below) / 2)
 
 
-def fit_chain(sets: list[np.ndarray], targets: dict[str, np.ndarray], features_per_category: int = 300) -> Chain:
+def fit_chain(sets: list[np.ndarray], targets: dict[str, np.ndarray], features_per_category: int = 200) -> Chain:
     """Train a chain on the feature sets of texts and 0/1 targets per category, in order."""
     chosen = np.unique(np.concatenate([telling_features(sets, t, features_per_category) for t in targets.values()]))
     position = np.full(1 << FEATURE_BITS, -1, np.int32)
