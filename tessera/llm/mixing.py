@@ -83,30 +83,30 @@ def select_mix(documents: DataFrame, levels: dict[str, Column], weights: dict[st
     named = {f"__level_{name}": row for name, row in weights.items()}
     total = leaves.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
     budgets = leaf_budgets(leaves, names, named, total * share, epochs).join(leaves, names)
-    plan = budgets.withColumn("whole", F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9))
-                              .otherwise(1)).withColumn("rest", F.col("budget") - F.col("whole") * F.col("tokens"))
-    plan = plan.select(*names, "whole", "rest").checkpoint()
+    plan = budgets.withColumn("__whole", F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9))
+                              .otherwise(1)).withColumn("__rest", F.col("budget") - F.col("__whole") * F.col("tokens"))
+    plan = plan.select(*names, "__whole", "__rest").checkpoint()
     few = plan.count() <= BROADCAST_LEAVES
     send = F.broadcast if few else (lambda small: small)
 
     # The last epoch has its own shuffle. Slots of it are summed first, so that only the
     # documents of one slot per leaf are put in exact order.
-    last = light.join(send(plan), names).withColumn("__spot", F.xxhash64(F.lit(seed), "whole", F.col("doc_id").cast("string")))
+    last = light.join(send(plan), names).withColumn("__spot", F.xxhash64(F.lit(seed), "__whole", F.col("doc_id").cast("string")))
     slots = last.withColumn("slot", F.pmod(F.shiftrightunsigned("__spot", 40), F.lit(SLOTS)))
-    sums = slots.groupBy(*names, "slot", "rest").agg(F.sum("__tokens").alias("tokens"))
+    sums = slots.groupBy(*names, "slot", "__rest").agg(F.sum("__tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.partitionBy(*names).orderBy("slot")) - F.col("tokens")
-    cut = (sums.withColumn("before", before).where("before <= rest and before + tokens > rest")
-           .select(*names, F.col("slot").alias("cut_slot"), "before"))
-    inside = slots.join(send(cut), names).where("slot = cut_slot")
+    cut = (sums.withColumn("before", before).where("before <= __rest and before + tokens > __rest")
+           .select(*names, F.col("slot").alias("__cut_slot"), "before"))
+    inside = slots.join(send(cut), names).where("slot = __cut_slot")
     running = F.sum("__tokens").over(Window.partitionBy(*names).orderBy("__spot"))
-    ends = (inside.withColumn("upto", F.col("before") + running).where("upto <= rest")
-            .groupBy(*names).agg(F.max("__spot").alias("cut_spot")))
+    ends = (inside.withColumn("upto", F.col("before") + running).where("upto <= __rest")
+            .groupBy(*names).agg(F.max("__spot").alias("__cut_spot")))
     limits = plan.join(cut.drop("before"), names, "left").join(ends, names, "left")
 
     placed = (marked.join(send(limits), names)
-              .withColumn("__spot", F.xxhash64(F.lit(seed), "whole", F.col("doc_id").cast("string"))))
+              .withColumn("__spot", F.xxhash64(F.lit(seed), "__whole", F.col("doc_id").cast("string"))))
     slot = F.pmod(F.shiftrightunsigned("__spot", 40), F.lit(SLOTS))
-    extra = F.coalesce((slot < F.col("cut_slot")) | ((slot == F.col("cut_slot")) & (F.col("__spot") <= F.col("cut_spot"))),
-                       F.col("cut_slot").isNull() & (F.col("rest") > 0), F.lit(False))
-    return (placed.withColumn("copies", (F.col("whole") + extra.cast("int")).cast("int")).where("copies > 0")
+    extra = F.coalesce((slot < F.col("__cut_slot")) | ((slot == F.col("__cut_slot")) & (F.col("__spot") <= F.col("__cut_spot"))),
+                       F.col("__cut_slot").isNull() & (F.col("__rest") > 0), F.lit(False))
+    return (placed.withColumn("copies", (F.col("__whole") + extra.cast("int")).cast("int")).where("copies > 0")
             .select(*[F.col(c) for c in documents.columns if c != "copies"], "copies"))
