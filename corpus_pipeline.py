@@ -16,16 +16,21 @@ from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
 
+def carried(docs: DataFrame, *columns: str) -> DataFrame:
+    """The named columns for an operator to work on, and the whole row, which comes back unchanged."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", "text", *columns)
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     cutoffs = quality_rules.learn_cutoffs(docs, read_table(spark, sf_dir, "labels"))
-    return quality_rules.judge(quality_rules.measure(docs), cutoffs).where("kept").select(docs.columns)
+    return quality_rules.judge(quality_rules.measure(carried(docs)), cutoffs).where("kept").select("row.*")
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents."""
     chain = toxicity_chain(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, chain).where("not toxicity.is_toxic").select(docs.columns)
+    return toxicity.score(carried(docs), chain).where("not toxicity.is_toxic").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take half of the tokens by target weights, no document more than once."""
-    return mixing.select_mix(docs, mix_levels(), MIX_WEIGHTS, epochs=1).select(docs.columns)
+    mixed = mixing.select_mix(carried(docs, "lang", "source"), mix_levels(), MIX_WEIGHTS, epochs=1)
+    return mixed.select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
