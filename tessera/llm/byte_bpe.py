@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NO_PAIR = np.int32(2**31 - 1)
-CACHED_PIECES = 500_000
+CACHED_PIECES = 200_000
 LONG_PIECE = 256
 MATRIX_CELLS = 1 << 20
 
