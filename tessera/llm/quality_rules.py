@@ -117,20 +117,15 @@ def learn_cutoffs(documents: DataFrame, labels: DataFrame, risk: float = 0.02, d
     """
     good = labels.where("quality = 1").select("doc_id")
     measured = (measure(sample_labelled(documents, good, "doc_id", sample_size)).where(~base_failed())
-                .withColumn("stratum", length_class()).select("stratum", F.explode(F.array(*[
-                    F.struct(F.lit(rule).alias("rule"), value.alias("value")) for rule, value in shares().items()])).alias("m")))
-    tests = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(i).alias("step"), F.lit(c).alias("cutoff"))
-                                for rule, row in CUTOFFS.items() for i, c in enumerate(row)]))
-    rejected = [F.sum(((F.col("m.rule") == rule) & (F.col("m.value") > c)).cast("bigint")).alias(f"{rule}_{i}")
-                for rule, row in CUTOFFS.items() for i, c in enumerate(row)]
-    counts = measured.groupBy("stratum").agg((F.count("*") / len(CUTOFFS)).alias("good"), *rejected)
-    hits = F.coalesce(*[F.when((F.col("rule") == rule) & (F.col("step") == i), F.col(f"{rule}_{i}"))
-                        for rule, row in CUTOFFS.items() for i in range(len(row))])
+                .select(length_class().alias("stratum"), *[value.alias(rule) for rule, value in shares().items()]))
+    tests = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"), (F.col(rule) > c).alias("over"))
+                      for rule, row in CUTOFFS.items() for c in row])
+    counts = (measured.select("stratum", F.inline(tests)).groupBy("stratum", "rule", "cutoff")
+              .agg(F.count("*").alias("good"), F.count_if("over").alias("rejected")))
     sequences = len(CUTOFFS) * (len(LENGTH_BOUNDS) + 1)
-    tested = (counts.select("*", tests.alias("t")).select("*", "t.*")
-              .withColumn("passed", binomial_tail(hits, F.col("good"), risk) <= doubt / sequences))
-    so_far = Window.partitionBy("stratum", "rule").orderBy("step")
-    return (tested.withColumn("passed", F.min("passed").over(so_far)).where("passed")
+    passed = binomial_tail(F.col("rejected"), F.col("good"), risk) <= doubt / sequences
+    from_loosest = Window.partitionBy("stratum", "rule").orderBy(F.desc("cutoff"))
+    return (counts.withColumn("passed", passed).withColumn("passed", F.min("passed").over(from_loosest)).where("passed")
             .groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff")).collect())
 
 
