@@ -54,8 +54,10 @@ def main_codes(records: DataFrame, code_col: str = "panr") -> DataFrame:
 def allowed_codes(main: DataFrame, carriers: DataFrame,
                   carriers_small: bool | None = None) -> DataFrame:
     """Per delivery: main code M (``970`` when the directory lacks it) and
-    the codes that may stay: M's entry's list, or just ``970``."""
-    dim = carriers.select(F.explode("panrs").alias("panr"), F.col("panrs").alias("allowed"))
+    the codes that may stay: M's entry's list, or just ``970``. Of a code
+    that several entries list, the last entry counts, as in every lookup."""
+    lists = carriers.select("carrier_id", F.col("panrs").alias("allowed")).dropDuplicates(["carrier_id"])
+    dim = directory_codes(carriers).select("panr", "carrier_id").join(lists, "carrier_id").drop("carrier_id")
     joined = join_small(main.select("delivery_id", "panr"), dim, on="panr", how="left",
                         known_small=carriers_small)
     hit = F.col("allowed").isNotNull()

@@ -54,17 +54,18 @@ def select_delivery_records(parsed: DataFrame, deliveries: DataFrame, layout: So
                       known_small=deliveries_small)
 
 
-def payment_amount_columns(amount_sources: list[tuple[str, str, int, int]]) -> tuple[Column, Column]:
+def payment_amount_columns(amount_sources: list[tuple[str, str, int, int | None]]) -> tuple[Column, Column]:
     """(source, amount) from the first present source segment.
 
-    ``amount_sources``: (segment, field, first char, chars) in priority order;
-    presence of the segment decides, so a blank amount still hides later ones.
+    ``amount_sources``: (segment, field, first char, chars) in priority order,
+    with no number of chars for the whole field; presence of the segment
+    decides, so a blank amount still hides later ones.
     """
     source = F.lit("none")
     amount = F.lit(0).cast("bigint")
     for seg, fld, first, n in reversed(amount_sources):
         col = F.col(column_name(seg, fld))
-        text = F.substring(col, first, n)
+        text = col if n is None else F.substring(col, first, n)
         source = F.when(col.isNotNull(), F.lit(seg)).otherwise(source)
         amount = F.when(col.isNotNull(), digits_or_zero(text)).otherwise(amount)
     return source, amount
@@ -72,7 +73,7 @@ def payment_amount_columns(amount_sources: list[tuple[str, str, int, int]]) -> t
 
 # Where a record's payment amount comes from, in priority order: segment,
 # field, first character (1-based) and length of the amount text.
-AMOUNT_SOURCES = [("61", "zlbt", 1, 7), ("71", "zlbt", 1, 7), ("72", "zlbt", 1, 7),
+AMOUNT_SOURCES = [("61", "zlbt", 1, None), ("71", "zlbt", 1, None), ("72", "zlbt", 1, None),
                   ("76", "temp", 3, 7)]
 
 

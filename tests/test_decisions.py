@@ -74,3 +74,19 @@ def test_match_is_literal(spark):
                                "mapping_id long, file_name string, prnr_original string, prnr_new string, "
                                "panr_original string, panr_new string, voat string, written_at timestamp")
     assert [(r.mapping_id, r.row_no) for r in match_report(cw, cat).collect()] == [(1, 2)]
+
+
+def test_a_code_listed_by_two_carriers_gives_one_row_per_delivery(spark):
+    from tessera.operators.carriers import allowed_codes
+    carriers = spark.createDataFrame(
+        [("c1", "A", "RV", ["001", "002"], "12345678", "a"), ("c2", "B", "RV", ["002", "003"], "12345678", "b")],
+        "carrier_id string, name string, branch string, panrs array<string>, company_no string, short_name string")
+    main = spark.createDataFrame([(1, "002")], "delivery_id bigint, panr string")
+    assert [tuple(r) for r in allowed_codes(main, carriers).collect()] == [(1, "002", ["002", "003"])]
+
+
+def test_amounts_take_the_whole_field(spark):
+    from tessera.operators.delivery import with_amount
+    wide = spark.createDataFrame([("1234567890", None, None, None)],
+                                 "S61_zlbt string, S71_zlbt string, S72_zlbt string, S76_temp string")
+    assert with_amount(wide).first().amount == 1234567890
