@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         edges = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = edges.where("a != b").distinct()
+        # Repeats stay until the end of the pass: there are no more of them than there were links.
+        edges = edges.where("a != b")
         smallest = edges.groupBy("a").agg(F.min("b").alias("low"))
         edges = (edges.join(smallest, "a").select(F.when(F.col("b") == F.col("low"), F.col("a"))
                                                   .otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
