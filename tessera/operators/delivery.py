@@ -138,17 +138,17 @@ def trailers(records: DataFrame) -> DataFrame:
 
 
 def delivery_file_lines(converted: DataFrame, headers: DataFrame, trailer_rows: DataFrame) -> DataFrame:
-    """(delivery_id, line_no, line): header at 0, records by sequence,
-    trailer last, for deliveries that have a header."""
+    """(delivery_id, line_no, line, has_header): header at 0, records by sequence,
+    trailer last. Deliveries without a header keep their records and trailer and
+    are marked, so that none is lost; their lines can't make up a file yet."""
     body = converted.select("delivery_id", F.col("seq").cast("long").alias("line_no"), "line")
     head = headers.select("delivery_id", F.lit(0).cast("long").alias("line_no"),
-                          F.col("header").alias("line"))
+                          F.col("header").alias("line"), F.lit(True).alias("has_header"))
     counts = converted.groupBy("delivery_id").agg(F.max("seq").cast("long").alias("n"))
     tail = trailer_rows.join(counts, "delivery_id").select(
         "delivery_id", (F.col("n") + 1).alias("line_no"), F.col("trailer").alias("line"))
-    with_header = head.select("delivery_id")
-    return body.join(with_header, "delivery_id", "left_semi").unionByName(head) \
-        .unionByName(tail.join(with_header, "delivery_id", "left_semi"))
+    marked = body.unionByName(tail).join(head.select("delivery_id", "has_header"), "delivery_id", "left")
+    return marked.withColumn("has_header", F.coalesce("has_header", F.lit(False))).unionByName(head)
 
 
 def write_delivery_files(lines: DataFrame, out_dir: str, line_sep: str = "\r\n") -> DataFrame:

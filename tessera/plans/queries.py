@@ -724,7 +724,7 @@ def convert_deliveries(spark: SparkSession, root: str, out_dir: str | None = Non
     out = {"converted": conv, "lines": lines, "crosswalk": cross}
     if out_dir is None:
         return out
-    files = D.write_delivery_files(lines, f"{out_dir}/files")
+    files = D.write_delivery_files(lines.where("has_header"), f"{out_dir}/files")
     stamped = cross.withColumn("written_at", F.current_timestamp())
     X.append_crosswalk(stamped, f"{out_dir}/crosswalk", partition_by=["delivery_id"])
     out["stored_crosswalk"] = X.read_crosswalk(spark, f"{out_dir}/crosswalk", stamped.schema)
@@ -751,5 +751,8 @@ def write_delivery_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def convert_delivery(spark: SparkSession, root: str) -> DataFrame:
-    """Delivery lines of every delivery: header, converted records, trailer."""
+    """Delivery lines of every delivery: header, converted records, trailer.
+
+    Deliveries whose carrier can't head a file have ``has_header`` false and no header line.
+    """
     return convert_deliveries(spark, root)["lines"]
