@@ -15,6 +15,7 @@ backslash after their first character, which reading back removes.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -151,7 +152,7 @@ def pack(conversations: DataFrame, pack_chars: int = PACK_CHARS) -> DataFrame:
 
 
 def read_back(packs: DataFrame) -> DataFrame:
-    """The conversations of packs, from nothing but text, attention intervals and loss mask.
+    """The conversations of packs, from their text, turn places, attention intervals and loss mask.
 
     ``formatted`` is the conversation as its last turn sees it, ``turns`` the original
     roles and texts, and ``learned`` the texts under the loss mask.
@@ -160,14 +161,15 @@ def read_back(packs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for text, turns, members in zip(batch["text"], batch["turns"], batch["conversations"]):
+                begins = [t["begin"] for t in turns]
+                # Shared turns are read once for all conversations of the pack.
+                parsed = [dict(zip(("role", "text"), parse(text[t["begin"]:t["begin"] + t["length"]]))) for t in turns]
+                masked = [unescape(text[t["loss"]["begin"]:t["loss"]["end"]]) for t in turns]
                 for member in members:
                     spans = [(s["begin"], s["end"]) for s in turns[member["last_turn"]]["attends"]]
-                    formatted = "".join(text[a:b] for a, b in spans)
-                    learned = [unescape(text[t["loss"]["begin"]:t["loss"]["end"]]) for t in turns
-                               if t["loss"]["end"] > t["loss"]["begin"] and any(a <= t["begin"] < b for a, b in spans)]
-                    split = [START + t for t in formatted.split(START)[1:]]
-                    rows.append((member["conv_id"], formatted,
-                                 [dict(zip(("role", "text"), parse(t))) for t in split], learned))
+                    seen = [i for a, b in spans for i in range(bisect_left(begins, a), bisect_left(begins, b))]
+                    rows.append((member["conv_id"], "".join(text[a:b] for a, b in spans), [parsed[i] for i in seen],
+                                 [masked[i] for i in seen if masked[i]]))
             out = pd.DataFrame(rows, columns=["conv_id", "formatted", "turns", "learned"])
             yield out.astype({"conv_id": "Int64"})
 
