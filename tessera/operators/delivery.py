@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.codec import decode_cp1252, encode_cp1252
 from tessera.functions.fixed_width import digits_or_zero, zero_filled
 from tessera.operators.joins import join_small
 from tessera.operators.ordering import number_in_order
@@ -156,14 +157,35 @@ def write_delivery_files(lines: DataFrame, out_dir: str, line_sep: str = "\r\n")
     (delivery_id, path). A delivery is at most a million lines (the sequence
     bound), so one task per delivery is bounded; lines are sorted with the
     partition column first, so the writer needs no second sort."""
-    from tessera.functions.codec import encode_cp1252
     spark = lines.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (lines.repartition(n, "delivery_id").sortWithinPartitions("delivery_id", "line_no")
      .select("delivery_id", encode_cp1252(F.col("line")).cast("string").alias("value"))
      .write.partitionBy("delivery_id").option("lineSep", line_sep).text(out_dir))
-    # List the written files without reading them: the binary-file source
-    # reads contents only when the content column is asked for.
-    written = spark.read.format("binaryFile").load(out_dir).select(
-        F.col("delivery_id").cast("bigint"), F.col("path"))
-    return written
+    return stored_files(spark, out_dir).select("delivery_id", "path")
+
+
+def stored_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(delivery_id, path, content) of written delivery files. Contents are read only
+    where that column is asked for."""
+    return spark.read.format("binaryFile").load(out_dir).select(
+        F.col("delivery_id").cast("bigint"), "path", "content")
+
+
+def compare_files(stored: DataFrame, lines: DataFrame, line_sep: str = "\r\n") -> DataFrame:
+    """Compare the bytes of stored delivery files with the ``lines`` they should hold.
+
+    One row per file: its lines, size and SHA-256, and at how many line positions file
+    and ``lines`` differ, missing and extra lines included.
+    """
+    pieces = F.split(decode_cp1252(F.col("content")), line_sep)
+    found = (stored.select("delivery_id", F.size(pieces).alias("_n"), F.posexplode(pieces).alias("_at", "found"))
+             # After the last line end nothing follows; anything there is an extra line.
+             .where("_at < _n - 1 or found != ''")
+             .select("delivery_id", F.col("_at").cast("long").alias("line_no"), "found"))
+    both = found.join(lines.select("delivery_id", "line_no", "line"), ["delivery_id", "line_no"], "full")
+    counts = both.groupBy("delivery_id").agg(
+        F.count("found").alias("lines"), F.count_if(~F.col("found").eqNullSafe(F.col("line"))).alias("differing_lines"))
+    files = stored.select("delivery_id", F.length("content").cast("long").alias("bytes"),
+                          F.sha2("content", 256).alias("sha256"))
+    return files.join(counts, "delivery_id").select("delivery_id", "lines", "bytes", "sha256", "differing_lines")

@@ -43,7 +43,9 @@ def parse_lines(lines: DataFrame, layout: SourceLayout, keep: list[str] | None =
     has_lead = F.char_length(line) >= F.lit(lead_len)
     chain = F.when(has_lead, F.regexp_extract_all(F.substring(line, lead_len + 1, 1 << 30),
                                                   F.lit(pattern), F.lit(0)))
-    step1 = lines.select(*keep, "line", chain.alias("_chain"))
+    # A generator keeps filters on the chain from being pushed below it, where each
+    # would match the expression again.
+    step1 = lines.select(*keep, "line", F.inline(F.array(F.struct(chain.alias("_chain")))))
 
     c = F.col("_chain")
     kept_length = F.when(c.isNotNull(), F.lit(lead_len) + F.char_length(F.array_join(c, "")))
@@ -82,6 +84,11 @@ def has_lead_expr(lead_len: int) -> Column:
     return F.char_length(F.col("line")) >= F.lit(lead_len)
 
 
+def lines_with_lead(lines: DataFrame, layout: SourceLayout) -> DataFrame:
+    """Lines that hold the lead segment, for jobs that need no other segment."""
+    return lines.withColumn("has_lead", has_lead_expr(layout.lead.length)).where("has_lead")
+
+
 def segment_rows(parsed: DataFrame, keep: list[str] | None = None,
                  with_offsets: bool = True) -> DataFrame:
     """One row per kept segment occurrence: ordinal, segment, offset, body."""

@@ -13,11 +13,6 @@ from tessera.sources.layouts import (CodeLists, FieldMapping, SourceLayout, coll
 from tessera.sources.tables import distinct_lines, read_table
 
 
-# Configuration and size checks of a table folder, kept for the process:
-# the tables they come from are fixed configuration or checked dimensions.
-_CONFIG_CACHE: dict[tuple[str, str], object] = {}
-
-
 class Inputs:
     """Tables of one folder (``<root>/<name>.parquet``) and derived frames.
 
@@ -27,37 +22,33 @@ class Inputs:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._small: dict[str, bool] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
-    def _cached(self, key: str, make):
-        k = (self.root, key)
-        if k not in _CONFIG_CACHE:
-            _CONFIG_CACHE[k] = make()
-        return _CONFIG_CACHE[k]
-
     @cached_property
     def layout(self) -> SourceLayout:
-        return self._cached("layout", lambda: load_source_layout(self.table("source_layout")))
+        return load_source_layout(self.table("source_layout"))
 
     @cached_property
     def mapping(self) -> FieldMapping:
-        return self._cached("mapping", lambda: load_field_mapping(self.table("field_mapping")))
+        return load_field_mapping(self.table("field_mapping"))
 
     @cached_property
     def codes(self) -> CodeLists:
-        return self._cached("codes", lambda: load_code_lists(self.table("code_lists")))
+        return load_code_lists(self.table("code_lists"))
 
     @cached_property
     def address_pool(self) -> list[dict]:
-        return self._cached("address_pool", lambda: [
-            r.asDict() for r in collect_config(self.table("address_pool").orderBy("pool_id"),
-                                               "address pool")])
+        pool = collect_config(self.table("address_pool").orderBy("pool_id"), "address pool")
+        return [r.asDict() for r in pool]
 
     def is_small(self, name: str) -> bool:
         """Whether table ``name`` has few enough rows to broadcast."""
-        return self._cached(f"small:{name}", lambda: fits_broadcast(self.table(name)))
+        if name not in self._small:
+            self._small[name] = fits_broadcast(self.table(name))
+        return self._small[name]
 
     @property
     def lines(self) -> DataFrame:

@@ -17,6 +17,8 @@ from tessera.operators import parse as P
 from tessera.operators import profiles as PR
 from tessera.operators.joins import join_small
 from tessera.plans.inputs import Inputs
+from tessera.session import new_work_dir, work_root
+from tessera.sources.layouts import column_name
 
 LINE_KEY = P.LINE_KEY
 
@@ -45,9 +47,9 @@ def parse_rejects(spark: SparkSession, root: str) -> DataFrame:
     Exact repeats of a line give identical reject rows, so the walk runs on
     the raw lines and only the (few) reject rows are deduplicated: the full
     input is never shuffled."""
-    from tessera.sources.tables import read_table
-    raw = read_table(spark, root, "payment_lines").select(*LINE_KEY, "line")
-    return P.rejects_from_parsed(P.parse_lines(raw, Inputs(spark, root).layout)).dropDuplicates()
+    inp = Inputs(spark, root)
+    raw = inp.table("payment_lines").select(*LINE_KEY, "line")
+    return P.rejects_from_parsed(P.parse_lines(raw, inp.layout)).dropDuplicates()
 
 
 def union_records(spark: SparkSession, root: str) -> DataFrame:
@@ -100,9 +102,9 @@ def resent_files(spark: SparkSession, root: str) -> DataFrame:
 
 def _lead_codes(inp: Inputs) -> DataFrame:
     """Lines with the leading segment and their carrier code and case id."""
-    p = inp.parsed.where(F.col("has_lead"))
-    return p.select(*LINE_KEY, D.lead_field(inp.layout, "panr").alias("panr"),
-                    D.lead_field(inp.layout, "prnr").alias("prnr"))
+    return P.lines_with_lead(inp.lines, inp.layout).select(
+        *LINE_KEY, D.lead_field(inp.layout, "panr").alias("panr"),
+        D.lead_field(inp.layout, "prnr").alias("prnr"))
 
 
 def carrier_directory_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -170,28 +172,40 @@ DELIVERY_KEEP = LINE_KEY + [c for c in D.DELIVERY_COLUMNS if c != "file_name"]
 RECORD_KEY = ["delivery_id"] + LINE_KEY
 
 
-def _selected_parsed(inp: Inputs) -> DataFrame:
+def _selected(inp: Inputs) -> DataFrame:
     """Selected records of every delivery with their parsed chain.
 
-    Several branches of a delivery job read them (numbering, main codes,
-    the records themselves), so they are written once as a reliable
-    checkpoint in the shared checkpoint folder: the source lines are scanned,
-    deduplicated and parsed once per job, and the lineage is cut for retries."""
-    if "_selected" not in inp.__dict__:
-        from tessera.session import work_root
+    They are not stored, unless :func:`_stored_selection` has done so for this job."""
+    if "_selection" in inp.__dict__:
+        return inp.__dict__["_selection"]
+    return D.select_delivery_records(inp.parsed, inp.table("deliveries"), inp.layout,
+                                     deliveries_small=inp.is_small("deliveries"))
+
+
+def _stored_selection(inp: Inputs) -> DataFrame:
+    """As :func:`_selected`, for jobs that read whole records in several branches.
+
+    The records are written once to the shared checkpoint folder, so source lines are
+    scanned, deduplicated and parsed once per job, and retries start from there."""
+    if "_selection" not in inp.__dict__:
         work_root(inp.spark)
-        sel = D.select_delivery_records(inp.parsed, inp.table("deliveries"), inp.layout,
-                                        deliveries_small=inp.is_small("deliveries"))
-        slim = sel.select(*LINE_KEY, "line", "has_lead", "seg_keys", "seg_bodies",
-                          *[c for c in D.DELIVERY_COLUMNS if c != "file_name"])
-        inp.__dict__["_selected"] = slim.checkpoint()
-    return inp.__dict__["_selected"]
+        inp.__dict__["_selection"] = _selected(inp).select(
+            *LINE_KEY, "line", "has_lead", "seg_keys", "seg_bodies",
+            *[c for c in D.DELIVERY_COLUMNS if c != "file_name"]).checkpoint()
+    return inp.__dict__["_selection"]
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """A few columns that several branches of a job read, written once."""
+    work_root(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def delivery_records(inp: Inputs, numbered: bool = True) -> DataFrame:
     """Selected records per delivery in wide form with amount, target
     presence flags, record length and (optionally) seq and running total."""
-    wide = P.wide_from_parsed(_selected_parsed(inp), inp.layout, keep=DELIVERY_KEEP)
+    records = _stored_selection(inp) if numbered else _selected(inp)
+    wide = P.wide_from_parsed(records, inp.layout, keep=DELIVERY_KEEP)
     wide = D.with_amount(wide)
     wide = MP.with_presence(wide, inp.layout, inp.mapping)
     wide = wide.withColumn("record_length", MP.record_length_column(inp.mapping))
@@ -201,7 +215,7 @@ def delivery_records(inp: Inputs, numbered: bool = True) -> DataFrame:
 def select_delivery_records(spark: SparkSession, root: str) -> DataFrame:
     """Each delivery's records: type-21 lines of its file without 71, 72, 74."""
     inp = Inputs(spark, root)
-    sel = _selected_parsed(inp)
+    sel = _selected(inp)
     return sel.select("delivery_id", *LINE_KEY, D.lead_field(inp.layout, "panr").alias("panr"),
                       D.lead_field(inp.layout, "prnr").alias("prnr"))
 
@@ -216,14 +230,15 @@ def sequence_number(spark: SparkSession, root: str) -> DataFrame:
     """Records numbered from 1 per delivery in arrival and line order."""
     inp = Inputs(spark, root)
     recs = D.number_in_order(
-        _selected_parsed(inp).select("delivery_id", *LINE_KEY), ["delivery_id"], D.RECORD_ORDER)
+        _stored(_selected(inp).select("delivery_id", *LINE_KEY)), ["delivery_id"], D.RECORD_ORDER)
     return recs.select(*RECORD_KEY, F.col("seq").cast("int").alias("seq"),
                        D.checked_sequence(F.col("seq")).alias("seq_text"))
 
 
 def running_total(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative amount per delivery including the current record."""
-    recs = delivery_records(Inputs(spark, root))
+    amounts = delivery_records(Inputs(spark, root), numbered=False).select(*RECORD_KEY, "amount")
+    recs = D.number_records(_stored(amounts))
     return recs.select(*RECORD_KEY, "amount", "total",
                        D.checked_total(F.col("total")).alias("total_text"))
 
@@ -241,12 +256,14 @@ def delivery_trailer(spark: SparkSession, root: str) -> DataFrame:
 def main_carrier_code(spark: SparkSession, root: str) -> DataFrame:
     """Most frequent carrier code per delivery before any repair."""
     inp = Inputs(spark, root)
-    recs = _selected_parsed(inp).select("delivery_id", D.lead_field(inp.layout, "panr").alias("panr"))
+    recs = _selected(inp).select("delivery_id", D.lead_field(inp.layout, "panr").alias("panr"))
     return C.main_codes(recs)
 
 
-def _main_and_allowed(inp: Inputs) -> DataFrame:
-    recs = _selected_parsed(inp).select("delivery_id", D.lead_field(inp.layout, "panr").alias("panr"))
+def _main_and_allowed(inp: Inputs, codes: DataFrame | None = None) -> DataFrame:
+    """Main code of every delivery and the codes it allows; ``codes`` has the ``panr`` of each record."""
+    recs = codes if codes is not None else _selected(inp).select(
+        "delivery_id", D.lead_field(inp.layout, "panr").alias("panr"))
     return C.allowed_codes(C.main_codes(recs), inp.table("carriers"),
                            carriers_small=inp.is_small("carriers"))
 
@@ -254,9 +271,10 @@ def _main_and_allowed(inp: Inputs) -> DataFrame:
 def repair_carrier_code(spark: SparkSession, root: str) -> DataFrame:
     """Carrier codes outside the main carrier's list replaced by the main code."""
     inp = Inputs(spark, root)
-    recs = _selected_parsed(inp).select("delivery_id", *LINE_KEY, "fix_carrier",
-                                        D.lead_field(inp.layout, "panr").alias("panr_old"))
-    joined = recs.join(_main_and_allowed(inp), "delivery_id")
+    recs = _stored(_selected(inp).select("delivery_id", *LINE_KEY, "fix_carrier",
+                                         D.lead_field(inp.layout, "panr").alias("panr_old")))
+    codes = recs.select("delivery_id", F.col("panr_old").alias("panr"))
+    joined = recs.join(_main_and_allowed(inp, codes), "delivery_id")
     new = F.when(F.col("fix_carrier") & ~F.array_contains("allowed", F.col("panr_old")),
                  F.col("main_panr")).otherwise(F.col("panr_old"))
     return joined.select(*RECORD_KEY, "panr_old", new.alias("panr_new"))
@@ -265,7 +283,7 @@ def repair_carrier_code(spark: SparkSession, root: str) -> DataFrame:
 def _headers(inp: Inputs) -> DataFrame:
     """Header per delivery, with the carrier's number and name (null when the
     main carrier lacks either)."""
-    recs = _selected_parsed(inp).select("delivery_id", D.lead_field(inp.layout, "panr").alias("panr"))
+    recs = _selected(inp).select("delivery_id", D.lead_field(inp.layout, "panr").alias("panr"))
     main = C.main_codes(recs).select("delivery_id", "panr")
     carrier = C.lookup_codes(main, inp.table("carriers"), carriers_small=inp.is_small("carriers"))
     dl = inp.table("deliveries").select(*D.DELIVERY_COLUMNS)
@@ -309,6 +327,14 @@ def record_length(spark: SparkSession, root: str) -> DataFrame:
                                       MP.record_length_column(inp.mapping).alias("record_length"))
 
 
+def record_length_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery, records by their set of target segments, with record length and
+    bytes including line ends, to size delivery files before writing them."""
+    records = delivery_records(Inputs(spark, root), numbered=False)
+    return (records.groupBy("delivery_id", "segments", "record_length").agg(F.count("*").alias("records"))
+            .withColumn("bytes", F.col("records") * (F.col("record_length") + 2)))
+
+
 def map_fields(spark: SparkSession, root: str) -> DataFrame:
     """Unformatted value of every non-keyword target field of every line."""
     inp = Inputs(spark, root)
@@ -445,7 +471,8 @@ def surrogate_id(spark: SparkSession, root: str) -> DataFrame:
     from tessera.operators import masking as M
     inp = Inputs(spark, root)
     recs = D.number_in_order(
-        P.wide_from_parsed(_selected_parsed(inp), inp.layout, keep=DELIVERY_KEEP),
+        _stored(P.wide_from_parsed(_selected(inp), inp.layout, keep=DELIVERY_KEEP)
+                .select(*RECORD_KEY, "fix_ids", "SFT_prnr", "S11_name", "S11_anrede")),
         ["delivery_id"], D.RECORD_ORDER)
     has_11 = F.col("S11_anrede").isNotNull()
     new = F.when(F.col("fix_ids"), M.surrogate_case_id(F.col("S11_name"), has_11, F.col("seq"))) \
@@ -480,6 +507,24 @@ def case_id_collisions(spark: SparkSession, root: str) -> DataFrame:
             .where(F.col("records") > 1))
 
 
+# Personal values of a record: source segment and field.
+PERSONAL_FIELDS = {"case_id": ("FT", "prnr"), "name": ("11", "name"), "birth_date": ("12", "gebdat"),
+                   "street": ("14", "strasse"), "iban": ("15", "iban")}
+
+
+def personal_data_left(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery and personal value: records that have one, and records whose
+    converted line still contains it anywhere. Blanks and zeros are no value."""
+    counts = []
+    for item, source in PERSONAL_FIELDS.items():
+        value = F.rtrim(F.col(column_name(*source)))
+        filled = F.coalesce(value.rlike("[^ 0]"), F.lit(False))
+        counts.append(F.struct(F.lit(item).alias("item"), F.count_if(filled).alias("records"),
+                               F.count_if(filled & F.contains("line", value)).alias("remaining")))
+    per_delivery = converted_records(Inputs(spark, root)).groupBy("delivery_id").agg(F.array(*counts).alias("items"))
+    return per_delivery.select("delivery_id", F.inline("items"))
+
+
 def mask_iban(spark: SparkSession, root: str) -> DataFrame:
     """Pool IBANs for the non-blank IBANs of delivery records."""
     from tessera.operators import masking as M
@@ -541,7 +586,6 @@ def record_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     """Crosswalk rows of every converted record, appended to a stored
     crosswalk partitioned by delivery; returns the appended rows."""
     from tessera.operators import crosswalk as X
-    from tessera.session import new_work_dir
     store = new_work_dir(spark, "crosswalk")
     rows = crosswalk_rows(Inputs(spark, root))
     X.append_crosswalk(rows, store, partition_by=["delivery_id"])
@@ -602,7 +646,6 @@ def _catalog(inp: Inputs) -> DataFrame:
 def import_test_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Test-case catalogue rows imported from the sheets and appended to a
     stored catalogue; returns the rows of this import."""
-    from tessera.session import new_work_dir
     cat = _catalog(Inputs(spark, root))
     path = new_work_dir(spark, "catalogue")
     cat.write.mode("append").parquet(path)
@@ -612,7 +655,6 @@ def import_test_catalog(spark: SparkSession, root: str) -> DataFrame:
 def match_test_cases(spark: SparkSession, root: str) -> DataFrame:
     """Crosswalk rows matched to catalogue rows; written as a report table."""
     from tessera.operators.catalog import match_report
-    from tessera.session import new_work_dir
     inp = Inputs(spark, root)
     report = match_report(inp.table("id_crosswalk"), _catalog(inp), show_all=False)
     path = new_work_dir(spark, "match-report")
@@ -630,7 +672,6 @@ def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
 def purge_crosswalk(spark: SparkSession, root: str, before: str = "2022-01-01 00:00:00") -> DataFrame:
     """Crosswalk rows written before ``before`` removed from a stored copy."""
     from tessera.operators import crosswalk as X
-    from tessera.session import new_work_dir
     inp = Inputs(spark, root)
     store = new_work_dir(spark, "crosswalk")
     cw = inp.table("id_crosswalk")
@@ -643,7 +684,6 @@ def purge_crosswalk(spark: SparkSession, root: str, before: str = "2022-01-01 00
 def crosswalk_lineage(spark: SparkSession, root: str) -> DataFrame:
     """Root original code and case id of every crosswalk row, and its depth."""
     from tessera.operators import crosswalk as X
-    from tessera.session import work_root
     work_root(spark)
     return X.lineage(spark, Inputs(spark, root).table("id_crosswalk"))
 
@@ -653,7 +693,6 @@ def crosswalk_lineage(spark: SparkSession, root: str) -> DataFrame:
 def load_record_files(spark: SparkSession, root: str) -> DataFrame:
     """Every arrival loaded as a run into a new store; per-run counts."""
     from tessera.operators import store as S
-    from tessera.session import new_work_dir
     inp = Inputs(spark, root)
     store = new_work_dir(spark, "runs")
     S.load_runs(inp.lines, inp.layout, store)
@@ -665,7 +704,6 @@ def purge_run(spark: SparkSession, root: str, before: str = "2022-01-01 00:00:00
     """Runs received before ``before`` removed from a freshly loaded store;
     remaining runs with their segment rows."""
     from tessera.operators import store as S
-    from tessera.session import new_work_dir
     inp = Inputs(spark, root)
     store = new_work_dir(spark, "runs")
     S.load_runs(inp.lines, inp.layout, store)
@@ -679,9 +717,8 @@ def latest_record_per_case(spark: SparkSession, root: str) -> DataFrame:
     """Current-state table: the latest line per case id, merged into a new
     state store (all runs of the folder form one merge)."""
     from tessera.operators import store as S
-    from tessera.session import new_work_dir
     inp = Inputs(spark, root)
-    lead = inp.parsed.where(F.col("has_lead")).select(
+    lead = P.lines_with_lead(inp.lines, inp.layout).select(
         D.lead_field(inp.layout, "prnr").alias("prnr"), "file_name", "received_at", "line_no",
         D.lead_field(inp.layout, "voat").alias("voat"), D.lead_field(inp.layout, "panr").alias("panr"))
     return S.upsert_case_state(spark, new_work_dir(spark, "case-state"), lead)
@@ -692,7 +729,6 @@ def split_delivery_batches(spark: SparkSession, root: str, max_records: int = D.
     """Deliveries cut into consecutive batches that fit the 6-digit sequence
     and the 11-digit running total."""
     from tessera.operators.batches import split_batches
-    from tessera.session import work_root
     work_root(spark)
     recs = delivery_records(Inputs(spark, root), numbered=False)
     return split_batches(recs.select("delivery_id", "received_at", "line_no", "amount"),
@@ -710,7 +746,6 @@ def convert_deliveries(spark: SparkSession, root: str, out_dir: str | None = Non
     crosswalk and the manifest. Returns a dict of DataFrames."""
     from tessera.operators import crosswalk as X
     from tessera.operators.convert import wide_export
-    from tessera.session import work_root
     inp = Inputs(spark, root)
     work_root(spark)
     conv = converted_records(inp).checkpoint()
@@ -744,12 +779,19 @@ def convert_deliveries(spark: SparkSession, root: str, out_dir: str | None = Non
 
 def write_delivery_files(spark: SparkSession, root: str) -> DataFrame:
     """Delivery files written to a new folder; the manifest of what was written."""
-    from tessera.session import new_work_dir
     res = convert_deliveries(spark, root, new_work_dir(spark, "deliveries"))
     return res["manifest"].select("delivery_id", "path", "records", "lines", "total_amount",
                                   "written_at")
 
 
+def delivery_files_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery files written, read back as bytes and compared with the lines they should hold."""
+    folder = new_work_dir(spark, "deliveries")
+    lines = convert_deliveries(spark, root)["lines"].where("has_header")
+    D.write_delivery_files(lines, folder)
+    return D.compare_files(D.stored_files(spark, folder), lines)
+
+
 def convert_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Delivery lines of every delivery: header, converted records, trailer.
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.convert import target_column
+from tessera.operators.delivery import compare_files
 from tessera.plans import queries as Q
 from tessera.plans.inputs import Inputs
 from tessera.session import local_path, new_work_dir
@@ -73,3 +74,40 @@ def test_replacement_draws_do_not_depend_on_partitioning(spark, sf_small):
             assert r.iban_new in pool
         else:
             assert r.iban_new == r.iban_old
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_stored_files_hold_the_delivery_lines(spark, request, which):
+    root = request.getfixturevalue(which)
+    sizes = {r.delivery_id: r.bytes for r in Q.record_length_by_segment(spark, root)
+             .groupBy("delivery_id").agg(F.sum("bytes").alias("bytes")).collect()}
+    files = Q.delivery_files_roundtrip(spark, root).collect()
+    assert {f.delivery_id for f in files} == {r.delivery_id for r in Q.delivery_header(spark, root).collect()}
+    for f in files:
+        assert f.differing_lines == 0
+        assert f.bytes == sizes[f.delivery_id] + 2 * 82
+        assert len(f.sha256) == 64
+
+
+def test_changed_missing_and_extra_lines_are_found(spark):
+    # Made-up file contents: one line differs, one is missing, one follows the last line end.
+    stored = spark.createDataFrame(
+        [(1, b"a\r\nB\r\n"), (2, b"a\r\n"), (3, b"a\r\nb\r\nx"), (4, b"\x9f\r\n\r\n")], "delivery_id long, content binary")
+    lines = spark.createDataFrame(
+        [(d, i, t) for d in (1, 2, 3) for i, t in enumerate("ab")] + [(4, 0, "\u0178"), (4, 1, "")],
+        "delivery_id long, line_no long, line string")
+    got = {r.delivery_id: (r.lines, r.bytes, r.differing_lines) for r in compare_files(stored, lines).collect()}
+    assert got == {1: (2, 6, 1), 2: (1, 3, 1), 3: (3, 7, 1), 4: (2, 5, 0)}
+
+
+def test_personal_data_left_equals_a_plain_search(spark, sf_small):
+    sources = {item: f"S{seg}_{field}" for item, (seg, field) in Q.PERSONAL_FIELDS.items()}
+    expected = {}
+    for r in Q.converted_records(Inputs(spark, sf_small)).select("delivery_id", "line", *sources.values()).collect():
+        for item, column in sources.items():
+            value = (r[column] or "").rstrip(" ")
+            filled = value.strip(" 0") != ""
+            n, left = expected.get((r.delivery_id, item), (0, 0))
+            expected[r.delivery_id, item] = (n + filled, left + (filled and value in r.line))
+    got = {(r.delivery_id, r.item): (r.records, r.remaining) for r in Q.personal_data_left(spark, sf_small).collect()}
+    assert got == expected

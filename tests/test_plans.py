@@ -61,3 +61,14 @@ def test_one_deduplication_per_job(spark, sf_small):
         plan = _plan(getattr(Q, name)(spark, sf_small))
         scans = plan.count("payment_lines.parquet")
         assert scans == 1, (name, scans)
+
+
+def test_segment_walk_is_never_repeated_in_a_filter(spark, sf_small):
+    for name in ("parse_rejects", "exclude_segments", "amount_quantiles", "payment_start",
+                 "payment_start_intended", "payment_start_changes", "select_delivery_records"):
+        filters = [line for line in _plan(getattr(Q, name)(spark, sf_small)).splitlines() if " Filter " in line]
+        assert filters and not any("regexp_extract_all" in line for line in filters), name
+
+
+def test_lead_fields_need_no_segment_walk(spark, sf_small):
+    assert "regexp_extract_all" not in _plan(Q.carrier_month_profile(spark, sf_small))
