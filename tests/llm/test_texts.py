@@ -56,17 +56,26 @@ def test_conversations_come_back_and_share_their_beginnings(spark):
 
 def test_walks_equal_a_plain_walk():
     text = "".join(random.Random(3).choices("abcdefgh ", k=1500))
-    mark = bytes.fromhex(edit_embedding.fingerprints(["x", text, ""])[1])
     symbol = {c: 1 + ((ord(c) * 0x9E3779B97F4A7C15 % 2**64) >> 40) % 255 for c in set(text)}
-    written = []
-    for start in range(0, len(text), edit_embedding.STRETCH):
-        classes = [symbol[c] for c in text[start:start + edit_embedding.STRETCH]] + [0]
-        at = 0
-        for step in range(edit_embedding.STEPS):
-            written.append(classes[at])
-            at += int(edit_embedding.COINS[step][classes[at]])
-    steps = edit_embedding.SAMPLED.ravel()[:len(mark)]
-    assert list(mark) == [written[s] if s < len(written) else 0 for s in steps]
+    classes, at, written = [symbol[c] for c in text] + [0], 0, []
+    while classes[at]:
+        stride, step = divmod(len(written), edit_embedding.STRIDE)
+        written.append(classes[at])
+        at += int(edit_embedding.coins(stride)[step][classes[at]])
+    wanted = [written[s] for s in edit_embedding.SAMPLED if s < len(written)]
+    # Many texts walk by array operations, a few by plain steps.
+    for others in (1, 2 * edit_embedding.FEW):
+        marks = edit_embedding.fingerprints(["x", text, "", *[text + "y"] * others])
+        assert list(bytes.fromhex(marks[1])) == wanted and marks[2] == ""
+
+
+def test_a_sentence_inserted_at_the_start_of_a_long_text_keeps_it_near():
+    pick = random.Random(8)
+    texts = ["".join(pick.choices("abcdefghij klm", k=60_000)) for _ in range(15)]
+    marks = edit_embedding.fingerprints(texts)
+    others = edit_embedding.fingerprints(["A sentence put first. " + t for t in texts])
+    near = sorted(map(edit_embedding.likeness, marks, others))
+    assert near[len(near) // 2] > 0.8
 
 
 def test_small_edits_stay_near(odd_documents, no_documents):
