@@ -93,6 +93,32 @@ def test_small_edits_stay_near(odd_documents, no_documents):
     assert no_documents.select(edit_embedding.fingerprint(F.col("text"))).count() == 0
 
 
+def test_bands_propose_near_texts_of_neighbouring_lengths_and_few_others(spark):
+    pick = random.Random(9)
+    texts = ["".join(pick.choices("abcdefghij klm", k=size)) for size in (3060, 4090, 7160) for _ in range(40)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(i + 1000, t + "twenty more letters.") for i, t in enumerate(texts)]
+    marks = spark.createDataFrame(rows, "node bigint, text string").select(
+        "node", edit_embedding.fingerprint(F.col("text")).alias("fingerprint"))
+    found = {(r.a, r.b) for r in edit_embedding.candidates(marks).collect()}
+    near = {(i, i + 1000) for i in range(len(texts))}
+    assert near <= found and len(found - near) < 20
+
+
+def test_near_texts_of_a_corpus_are_grouped(spark, odd_documents, no_documents):
+    pick = random.Random(10)
+    texts = ["".join(pick.choices("abcdefghij klm", k=2000)) for _ in range(60)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(i + 100, t[:-9]) for i, t in enumerate(texts)]
+    # One text has far more near copies than a bucket compares in pairs.
+    rows += [(1000 + i, texts[7][:1900 - i] + "#" + texts[7][1901 - i:]) for i in range(20 * edit_embedding.CROWD)]
+    marks = spark.createDataFrame(rows, "doc_id bigint, text string").select(
+        "doc_id", edit_embedding.fingerprint(F.col("text")).alias("fingerprint"))
+    found = {r.doc_id: r.near_id for r in edit_embedding.near_groups(marks).collect()}
+    assert found == {i: 7 if i >= 1000 else i % 100 for i, _ in rows}
+    for documents in (odd_documents, no_documents):
+        marked = documents.select("doc_id", edit_embedding.fingerprint(F.col("text")).alias("fingerprint"))
+        assert edit_embedding.near_groups(marked).count() == documents.count()
+
+
 def test_probabilities_equal_a_plain_model(odd_documents, no_documents):
     model = kneser_ney.train(odd_documents, shards=3)
     split = [(r.text or "").encode().lower().split() + [None] for r in odd_documents.collect()]
