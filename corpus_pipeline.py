@@ -23,8 +23,11 @@ def carried(docs: DataFrame, *columns: str) -> DataFrame:
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    cutoffs = quality_rules.learn_cutoffs(docs, read_table(spark, sf_dir, "labels"))
-    return quality_rules.judge(quality_rules.measure(carried(docs)), cutoffs).where("kept").select("row.*")
+    path = new_work_dir(spark, "quality-counts")
+    quality_rules.measure(carried(docs)).drop("text").write.parquet(path)
+    measured = spark.read.parquet(path)
+    cutoffs = quality_rules.learn_cutoffs(measured, read_table(spark, sf_dir, "labels"))
+    return quality_rules.judge(measured, cutoffs).where("kept").select("row.*")
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

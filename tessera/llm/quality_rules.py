@@ -18,8 +18,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.sampling import sample_labelled
-
 BLANKS = r"[ \t\n\x0B\f\r]"
 SYMBOLS = r"[^#*$%&|<>]+"
 MIN_WORDS = 50
@@ -107,17 +105,17 @@ def binomial_tail(count: Column, trials: Column, share: float) -> Column:
     return F.when(count >= trials * share, 1.0).otherwise(F.aggregate(steps, first, add, lambda s: s["sum"]))
 
 
-def learn_cutoffs(documents: DataFrame, labels: DataFrame, risk: float = 0.02, doubt: float = 0.1,
-                  sample_size: int = 20_000) -> list:
+def learn_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.02, doubt: float = 0.1) -> list:
     """The strictest proven cutoff per length class and measure: rows ``stratum``, ``rule``, ``cutoff``.
 
-    At most ``sample_size`` labelled documents are measured. With a chance of
+    Every labelled document among the ``measured`` ones counts. With a chance of
     ``1 - doubt``, every cutoff rejects less than ``risk`` of the good documents of
     its class. Null labels are left out. The result has at most one row per class and rule.
     """
-    good = labels.where("quality = 1").select("doc_id")
-    measured = (measure(sample_labelled(documents, good, "doc_id", sample_size)).where(~base_failed())
-                .select(length_class().alias("stratum"), *[value.alias(rule) for rule, value in shares().items()]))
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    measured = (measured.where(~base_failed())
+                .select("doc_id", length_class().alias("stratum"), *[value.alias(rule) for rule, value in shares().items()])
+                .join(good, "doc_id"))
     tests = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"), (F.col(rule) > c).alias("over"))
                       for rule, row in CUTOFFS.items() for c in row])
     counts = (measured.select("stratum", F.inline(tests)).groupBy("stratum", "rule", "cutoff")

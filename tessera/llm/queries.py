@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.llm import (byte_bpe, kneser_ney, language_id, mixing, quality_classifier, quality_rules, simhash,
                          toxicity)
 from tessera.llm.sampling import remainder
+from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -53,9 +54,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, base rules and verdict of the quality rules for every document."""
-    documents = read_table(spark, folder, "documents")
-    cutoffs = quality_rules.learn_cutoffs(documents, read_table(spark, folder, "labels"))
-    return quality_rules.judge(quality_rules.measure(documents.select("doc_id", "text")), cutoffs).select(
+    path = new_work_dir(spark, "quality-counts")
+    quality_rules.measure(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text").write.parquet(path)
+    measured = spark.read.parquet(path)
+    cutoffs = quality_rules.learn_cutoffs(measured, read_table(spark, folder, "labels"))
+    return quality_rules.judge(measured, cutoffs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 

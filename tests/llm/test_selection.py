@@ -46,10 +46,20 @@ def test_cutoffs_need_proof_and_spare_good_documents(spark):
 
     rows = [(i, text(0), 1) for i in range(700)] + [(i, text(3), 0) for i in range(700, 800)]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
-    cutoffs = quality_rules.learn_cutoffs(documents, documents)
-    verdict = quality_rules.judge(quality_rules.measure(documents), cutoffs)
+    measured = quality_rules.measure(documents)
+    cutoffs = quality_rules.learn_cutoffs(measured, documents)
+    verdict = quality_rules.judge(measured, cutoffs)
     assert {(r.quality, r.kept) for r in verdict.select("quality", "kept").distinct().collect()} == {(1, True), (0, False)}
-    assert quality_rules.learn_cutoffs(documents, documents.limit(50)) == []
+    assert quality_rules.learn_cutoffs(measured, documents.limit(50)) == []
+
+
+def test_cutoffs_of_a_rare_length_class_use_all_its_labels(spark):
+    # One in a hundred documents is long; 600 of them prove a cutoff, a sample of 20,000 documents would hold 200.
+    text = F.when(F.col("id") % 100 == 0, F.array_join(F.transform(F.sequence(F.lit(1), F.lit(250)), lambda i: i.cast("string")), " "))
+    short = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(50)), lambda i: i.cast("string")), " ")
+    documents = spark.range(60_000).select(F.col("id").alias("doc_id"), F.coalesce(text, short).alias("text"), F.lit(1).alias("quality"))
+    cutoffs = quality_rules.learn_cutoffs(quality_rules.measure(documents), documents)
+    assert {(r.stratum, r.rule) for r in cutoffs} == {(k, rule) for k in (0, 1) for rule in quality_rules.CUTOFFS}
 
 
 def test_budgets_fill_siblings_first(spark):
