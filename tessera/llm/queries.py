@@ -10,13 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (byte_bpe, kneser_ney, language_id, mixing, quality_classifier, quality_rules, simhash,
-                         toxicity)
+from tessera.llm import (byte_bpe, kneser_ney, language_id, mixing, packing, quality_classifier, quality_rules,
+                         simhash, toxicity)
 from tessera.llm.sampling import remainder
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 TOXICITY_CHAIN = ["low_quality", "toxic"]
 MIX_WEIGHTS = {"form": {"note": 1, "article": 3, "long": 2}, "lang": {"en": 4, "de": 2, "fr": 2, "es": 2}}
 
@@ -84,9 +85,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def rank_file() -> bytes:
-    """The vocabulary in the folder of tokenizers that TOKENIZER_DIR names."""
-    return byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+def rank_file(name: str = RANK_FILE) -> bytes:
+    """A vocabulary in the folder of tokenizers that TOKENIZER_DIR names."""
+    return byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,3 +106,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_classifier.train(documents, labels.where(~held_out(5, 0)))
     return quality_classifier.score(documents.select("doc_id", "text"), model).select(
         "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2,048 tokens."""
+    pieces = packing.pack(read_table(spark, folder, "documents"), rank_file(TOKENIZER_FILE))
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

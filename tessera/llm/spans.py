@@ -14,6 +14,7 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 21
@@ -87,6 +88,19 @@ def text_udf(function: Callable[[list[bytes]], pa.Array], returns: str):
     return F.arrow_udf(apply, returnType=returns)
 
 
+def slices(texts: pa.Array, size: int = 1 << 18) -> Iterator[list[str]]:
+    """The texts of an Arrow array, null as empty, in lists of about ``size`` bytes.
+
+    Python strings and what is made from them take many times the space of the Arrow
+    array, so it pays to hold few at once. No text is ever cut.
+    """
+    # The constant keeps lists of very short texts short.
+    weights = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 64
+    ends = np.flatnonzero(np.diff(np.cumsum(weights) // size, append=-1)) + 1
+    for start, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
+        yield [text or "" for text in texts.slice(start, end - start).to_pylist()]
+
+
 def blocks(texts: list[bytes], lower: bool = False) -> Iterator[Block]:
     """Cut a batch into blocks of about ``BLOCK_BYTES``, never within a text."""
     first = size = 0
