@@ -12,6 +12,7 @@ more documents. The last one is cut at powers of two, so no sequence needs paddi
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,16 +20,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from tessera.llm.byte_bpe import SPLIT_PATTERN
 from tessera.llm.spans import slices
 
 SEQUENCE = 2048
 # More open windows than this are filled up from each other before the end.
 MOST_OPEN = 1024
 BATCH_ROWS = 2000
+VERY_LONG = 500_000
 PIECES = "doc_id bigint, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -123,7 +127,13 @@ class Packer:
 
 
 @lru_cache(maxsize=2)
-def tokenizer(vocabulary: bytes) -> Tokenizer:
+def encoder(ranks: bytes) -> tiktoken.Encoding:
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+
+
+@lru_cache(maxsize=2)
+def patient_encoder(vocabulary: bytes) -> Tokenizer:
     # Spark runs a task per core, so a task must not start threads of its own.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     made = Tokenizer.from_buffer(vocabulary)
@@ -131,11 +141,22 @@ def tokenizer(vocabulary: bytes) -> Tokenizer:
     return made
 
 
-def pack(documents: DataFrame, vocabulary: bytes, end_id: int = 1, size: int = SEQUENCE) -> DataFrame:
+def token_ids(text: str, vocabulary: bytes, ranks: bytes) -> list[int]:
+    """The ids of a text by one vocabulary, given as a tokenizer file and as a rank file.
+
+    The encoder for rank files is five times as fast, but it fails on about a million
+    blanks in a row. Texts that could hold so many go to the other one.
+    """
+    if len(text) < VERY_LONG:
+        return encoder(ranks).encode_ordinary(text)
+    return patient_encoder(vocabulary).encode(text, add_special_tokens=False).ids
+
+
+def pack(documents: DataFrame, vocabulary: bytes, ranks: bytes, end_id: int = 1, size: int = SEQUENCE) -> DataFrame:
     """Pack whole documents into sequences of ``size`` ids; returns the pieces that they consist of.
 
-    ``documents`` has ``doc_id`` and ``text``; other columns are ignored. ``vocabulary`` is the
-    content of a tokenizer file. Each document's ids are followed by ``end_id``; null and empty
+    ``documents`` has ``doc_id`` and ``text``; other columns are ignored. ``vocabulary`` and
+    ``ranks`` are the contents of a tokenizer file and of the rank file of the same vocabulary. Each document's ids are followed by ``end_id``; null and empty
     texts have only that one, and strings that look like special tokens are ordinary text. Equal
     documents are packed each for themselves. An empty table gives no pieces.
 
@@ -145,7 +166,6 @@ def pack(documents: DataFrame, vocabulary: bytes, end_id: int = 1, size: int = S
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, sequence = Packer(size), TaskContext.get().partitionId() << 33
-        coder = tokenizer(vocabulary)
 
         def rows(least: int) -> Iterator[pa.RecordBatch]:
             nonlocal sequence
@@ -166,8 +186,8 @@ def pack(documents: DataFrame, vocabulary: bytes, end_id: int = 1, size: int = S
         for batch in batches:
             keys = iter(batch["doc_id"].to_pylist())
             for texts in slices(batch["text"]):
-                for coded, key in zip(coder.encode_batch_fast(texts, add_special_tokens=False), keys):
-                    packer.add(key, np.array(coded.ids + [end_id], "<u4"))
+                for text, key in zip(texts, keys):
+                    packer.add(key, np.array(token_ids(text, vocabulary, ranks) + [end_id], "<u4"))
                 yield from rows(BATCH_ROWS)
         packer.finish()
         yield from rows(1)

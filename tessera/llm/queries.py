@@ -17,7 +17,7 @@ from tessera.session import new_work_dir
 from tessera.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-TOKENIZER_FILE = "byte_bpe_50k.json"
+PACKING_FILES = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
 TOXICITY_CHAIN = ["low_quality", "toxic"]
 MIX_WEIGHTS = {"form": {"note": 1, "article": 3, "long": 2}, "lang": {"en": 4, "de": 2, "fr": 2, "es": 2}}
 
@@ -110,6 +110,6 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2,048 tokens."""
-    pieces = packing.pack(read_table(spark, folder, "documents"), rank_file(TOKENIZER_FILE))
+    pieces = packing.pack(read_table(spark, folder, "documents"), *map(rank_file, PACKING_FILES))
     return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

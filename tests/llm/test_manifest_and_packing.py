@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import merkle, packing
+from tessera.llm.byte_bpe import read_ranks
 
 
 def plain_root(nodes: list[str], proofs: list[list[str]]) -> str:
@@ -71,12 +72,16 @@ def test_an_empty_dataset_has_an_empty_manifest(no_documents):
     assert merkle.prove(merkle.build(rows, "lang", "doc_id")).count() == 0
 
 
-def test_pieces_cover_every_document_once_and_need_no_padding(odd_documents, no_documents):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, "rb") as file:
-        vocabulary = file.read()
-    pieces = packing.pack(odd_documents, vocabulary).collect()
-    texts, coder = {}, packing.tokenizer(vocabulary)
+@pytest.fixture(scope="module")
+def vocabulary():
+    """A tokenizer file and the rank file of the same vocabulary."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return [read_ranks(os.path.join(folder, f"byte_bpe_50k.{kind}")) for kind in ("json", "tiktoken")]
+
+
+def test_pieces_cover_every_document_once_and_need_no_padding(odd_documents, no_documents, vocabulary):
+    pieces = packing.pack(odd_documents, *vocabulary).collect()
+    texts, coder = {}, packing.patient_encoder(vocabulary[0])
     for row in odd_documents.collect():
         texts.setdefault(row.doc_id, []).append(coder.encode(row.text or "", add_special_tokens=False).ids + [1])
     assert 50256 not in texts[11][0]
@@ -96,7 +101,7 @@ def test_pieces_cover_every_document_once_and_need_no_padding(odd_documents, no_
             assert offset == end
             end += size
         assert end <= 2048 and end & (end - 1) == 0
-    assert packing.pack(no_documents, vocabulary).count() == 0
+    assert packing.pack(no_documents, *vocabulary).count() == 0
 
 
 def test_each_piece_goes_where_the_sum_of_squares_grows_least():
@@ -128,3 +133,11 @@ def test_few_documents_are_cut_and_open_windows_stay_bounded():
     pieces = [p for window in packer.done for p in window]
     assert sum(len(p.ids) for p in pieces) == sum(sizes)
     assert all(sum(len(p.ids) for p in w) == 256 for w in packer.done[:-8])
+
+
+def test_both_encoders_give_the_same_ids(vocabulary):
+    draw, signs = random.Random(1), "abs'tTré LLDdm \n\t\u00a0\u3000\r 0123.,!?<|endoftext|>日🙂\u0301\u200d\x1c\x85  \n"
+    coder = packing.patient_encoder(vocabulary[0])
+    for text in ["".join(draw.choices(signs, k=draw.randint(0, 40))) for _ in range(10_000)]:
+        assert packing.token_ids(text, *vocabulary) == coder.encode(text, add_special_tokens=False).ids
+    assert len(packing.token_ids(" " * 1_500_000 + "a", *vocabulary)) == 1_500_000
