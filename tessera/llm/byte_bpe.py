@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
-from hashlib import sha256
 from itertools import chain, islice
 
 import numpy as np
@@ -20,6 +19,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
+
+from tessera.llm.spans import slices
 
 # How the vocabulary's authors split texts: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -83,14 +85,13 @@ class Tokenizer:
     """
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
-        lines = (line.split() for line in rank_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
+        ranks = {token: rank for rank, token in token_bytes(rank_file).items()}
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(pattern).findall
-        pairs = [(self.ranks[t[:i]], self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
-                 for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
-        self.pairs = PairTable(*np.array(pairs or [(0, 0, NO_PAIR)], np.int64).T.astype(np.int32))
+        pairs = ((ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items()
+                 for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks)
+        table = np.fromiter(chain.from_iterable(pairs), np.int32).reshape(-1, 3)
+        self.pairs = PairTable(*(table if len(table) else np.array([[0, 0, NO_PAIR]], np.int32)).T)
         self._forget()
 
     def _forget(self) -> None:
@@ -115,9 +116,6 @@ class Tokenizer:
         take = np.arange(ends[-1]) + np.repeat(self.begin[order] - ends[:-1], sizes)
         return self.ids[take], ends[np.concatenate([[0], np.cumsum([len(p) for p in pieces], dtype=np.int64)])]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
     def _merge(self, pieces: list[bytes]) -> list[np.ndarray]:
         """The ids of each piece."""
         out: list = [None] * len(pieces)
@@ -166,9 +164,10 @@ class Tokenizer:
         return out
 
     def _merge_long(self, piece: bytes) -> np.ndarray:
-        """One long piece. All places of the lowest pair merge in one round, from the left.
+        """One long piece. Each pass does many of the matrix' rounds at once, with the same result.
 
-        That gives the same ids: a token that holds a merged pair has a higher rank.
+        Places of the lowest pair merge from the left, up to the first whose new neighbours
+        form a pair of a still lower rank, since that one would come next.
         """
         ids = self.byte_ids[np.frombuffer(piece, np.uint8)]
         while len(ids) > 1:
@@ -179,70 +178,75 @@ class Tokenizer:
             at = np.flatnonzero(ranks == lowest)
             run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
             at = at[(np.arange(len(at)) - run) % 2 == 0]
+            merged, padded = np.full(len(at), lowest), np.concatenate([[-1], ids, [-1]])
+            before = np.where(np.diff(at, prepend=-3) == 2, lowest, padded[at]).astype(np.int32)
+            lower = np.minimum(self.pairs.find(before, merged), self.pairs.find(merged, padded[at + 3])) < lowest
+            at = at[:int(np.argmax(lower)) + 1] if lower.any() else at
             ids[at] = lowest
             ids = np.delete(ids, at + 1)
         return ids
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
+def token_bytes(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of each token by its id, which is its rank."""
+    lines = (line.split() for line in rank_file.splitlines() if line)
+    return {int(rank): base64.b64decode(token) for token, rank in lines}
+
+
+@lru_cache(maxsize=1)
 def tokenizer(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Tokenizer:
     return Tokenizer(rank_file, pattern)
 
 
 def read_ranks(path: str) -> bytes:
-    """The bytes of a rank file, to hand to :func:`encode` and :func:`decode`."""
+    """The bytes of a vocabulary file, to hand to the functions that use it."""
     with open(path, "rb") as file:
         return file.read()
 
 
-def encode(documents: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(documents: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN, decoded: bool = False) -> DataFrame:
     """Add ``token_ids``, an array of the ids of the whole ``text``.
 
-    Strings that look like special tokens are ordinary text. Null and empty texts
-    have no ids. All columns are kept; an existing ``token_ids`` is replaced.
+    With ``decoded``, also add the bytes that the ids stand for, in the same pass, for a
+    check of the round trip. Strings that look like special tokens are ordinary text. Null
+    and empty texts have no ids. All columns are kept; existing ones of these names are replaced.
     """
-    def ids_of(texts: pa.Array) -> pa.Array:
-        coder, values, sizes = tokenizer(rank_file, pattern), [np.zeros(0, np.int32)], []
-        texts = texts.fill_null("")
-        for i in range(0, len(texts), 500):
-            ids, ends = coder.encode(texts.slice(i, 500).to_pylist())
-            values.append(ids)
-            sizes.append(np.diff(ends))
-        offsets = np.concatenate([[0], np.cumsum(np.concatenate([[], *sizes]))]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values)))
-
-    return documents.withColumn("token_ids", F.arrow_udf(ids_of, returnType="array<int>")(F.col("text")))
-
-
-def id_lists(ids: pa.Array) -> Iterator[list[int]]:
-    """The rows of an Arrow array of id lists without nulls."""
-    ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))])
-    values = ids.flatten().to_numpy()
-    return (values[a:b].tolist() for a, b in zip(ends, ends[1:]))
+    added = [("token_ids", ArrayType(IntegerType())), ("decoded", BinaryType())][:1 + decoded]
+    kept = [name for name in documents.columns if name.lower() not in dict(added)]
+    documents = documents.select(*[f"`{name}`" for name in kept])
+    schema = StructType(list(documents.schema))
+    for name, kind in added:
+        schema = schema.add(name, kind)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            # Small batches go back, so that a task never holds the ids of many texts.
+            for texts in slices(batch.column(kept.index("text"))):
+                ids, ends = tokenizer(rank_file, pattern).encode(texts)
+                found = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))]
+                if decoded:
+                    found.append(pa.array([join_tokens(rank_file, ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary()))
+                some = batch.slice(start, len(texts))
+                yield pa.RecordBatch.from_arrays(some.columns + found, schema.names)
+                start += len(texts)
+
+    return documents.mapInArrow(run, schema)
 
 
 def digest(ids: Column) -> Column:
     """SHA-256, in hexadecimal, of the decimal ids joined by commas."""
-    def apply(lists: pa.Array) -> pa.Array:
-        names = Names()
-        return pa.array([sha256(",".join(map(names.__getitem__, row)).encode()).hexdigest()
-                         for row in id_lists(lists)], pa.string())
-    return F.arrow_udf(apply, returnType="string")(F.coalesce(ids, F.array().cast("array<int>")))
-
+    return F.sha2(F.array_join(F.coalesce(ids, F.array()).cast("array<string>"), ",").cast("binary"), 256)
 
-class Names(dict):
-    """Decimal names of numbers, each made once."""
 
-    def __missing__(self, number: int) -> str:
-        self[number] = name = str(number)
-        return name
+def join_tokens(rank_file: bytes, ids: list[int]) -> bytes:
+    return b"".join(map(token_bytes(rank_file).__getitem__, ids))
 
 
 def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for; null ids give no bytes."""
     def bytes_of(ids: pa.Array) -> pa.Array:
-        return pa.array(map(tokenizer(rank_file).decode, id_lists(ids)), pa.binary())
+        return pa.array([join_tokens(rank_file, row.as_py() or []) for row in ids], pa.binary())
 
-    # A plain expression around the ids keeps them from being computed a second time for this column.
-    ids = F.coalesce("token_ids", F.array().cast("array<int>"))
-    return encoded.withColumn("decoded", F.arrow_udf(bytes_of, returnType="binary")(ids))
+    return encoded.withColumn("decoded", F.arrow_udf(bytes_of, returnType="binary")(F.col("token_ids")))

@@ -92,12 +92,10 @@ def rank_file(name: str = RANK_FILE) -> bytes:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digests of the token ids of every document, and of the text they decode to."""
-    ranks = rank_file()
-    encoded = byte_bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    encoded = byte_bpe.encode(read_table(spark, folder, "documents").select("doc_id", "text"), rank_file(), decoded=True)
+    return encoded.select(
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
-        byte_bpe.digest(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        byte_bpe.digest(F.col("token_ids")).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Vectorised access to the words and characters of a batch of texts.
 
-Texts arrive as Arrow string arrays. They are handled in blocks of a few
-megabytes: the UTF-8 bytes of a block lie in one numpy array, each text
+Texts arrive as Arrow string arrays. They are handled in blocks of about
+256 KB: the UTF-8 bytes of a block lie in one numpy array, each text
 followed by one line feed, so that words and n-grams of all texts are found
 with array operations instead of a loop over characters. A text longer than a
 block gets a block of its own; no text is ever cut.
@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 18
 BLOCK_ROWS = 1024
 
 # Words are runs of characters other than space, tab, line feed, vertical tab,
@@ -114,7 +114,7 @@ def blocks(texts: list[bytes], lower: bool = False) -> Iterator[Block]:
 
 
 def _table_size(length: int) -> int:
-    return 1 << max(22, length.bit_length())
+    return 1 << max(19, length.bit_length())
 
 
 @lru_cache(maxsize=1)

@@ -144,3 +144,20 @@ def test_probabilities_equal_a_plain_model(odd_documents, no_documents):
         assert row.lm.n_tokens == row.lm.n_known == len(words)
     empty = kneser_ney.train(no_documents)
     assert kneser_ney.score(odd_documents, empty).where("lm.score <= 0 and lm.n_known = 0").count() == odd_documents.count()
+
+
+def test_long_pieces_merge_like_short_ones(monkeypatch):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    tokens = byte_bpe.token_bytes(ranks)
+    table = {token: rank for rank, token in tokens.items()}
+    public = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    # Tokens with a part that has a higher rank than the whole: there, merges can make lower pairs.
+    odd = [t for t, r in table.items() if any(table.get(t[:i], 0) > r or table.get(t[i:], 0) > r for i in range(1, len(t)))]
+    letters = [t.decode() for t in odd if t.isascii() and t.isalpha()]
+    draw = random.Random(2)
+    monkeypatch.setattr(byte_bpe, "LONG_PIECE", 0)
+    coder = byte_bpe.Tokenizer(ranks)
+    texts = ["".join(draw.choices(letters, k=draw.randint(1, 30))) for _ in range(5000)]
+    texts += [draw.choice(letters) * 40 for _ in range(2000)] + ["ab" * 50_000]
+    ids, ends = coder.encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [public.encode_ordinary(t) for t in texts]
