@@ -17,23 +17,31 @@ from tessera.sources.tables import read_table
 
 
 def carried(docs: DataFrame, *columns: str) -> DataFrame:
-    """The named columns for an operator to work on, and the whole row, which comes back unchanged."""
-    return docs.select(F.struct("*").alias("row"), "doc_id", "text", *columns)
+    """The named columns for an operator to work on; the others come along as one, whatever they are called."""
+    names = ["doc_id", "text", *columns]
+    others = [F.lit(None).alias("none"), *[F.col(f"`{c}`") for c in docs.columns if c not in names]]
+    return docs.select(F.struct(*others).alias("row"), *names)
+
+
+def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows that :func:`carried` made from them."""
+    inside = {field.name for field in rows.schema["row"].dataType}
+    return rows.select(*[F.col("row").getField(c).alias(c) if c in inside else F.col(c) for c in docs.columns])
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     path = new_work_dir(spark, "quality-counts")
-    quality_rules.measure(carried(docs)).drop("text").write.parquet(path)
+    quality_rules.measure(carried(docs)).write.parquet(path)
     measured = spark.read.parquet(path)
     cutoffs = quality_rules.learn_cutoffs(measured, read_table(spark, sf_dir, "labels"))
-    return quality_rules.judge(measured, cutoffs).where("kept").select("row.*")
+    return restored(quality_rules.judge(measured, cutoffs).where("kept"), docs)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents."""
     chain = toxicity_chain(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score(carried(docs), chain).where("not toxicity.is_toxic").select("row.*")
+    return restored(toxicity.score(carried(docs), chain).where("not toxicity.is_toxic"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,15 +51,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take half of the tokens by target weights, no document more than once."""
-    mixed = mixing.select_mix(carried(docs, "lang", "source"), mix_levels(), MIX_WEIGHTS, epochs=1)
-    return mixed.select("row.*")
+    return restored(mixing.select_mix(carried(docs, "lang", "source"), mix_levels(), MIX_WEIGHTS, epochs=1), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts; ``restored`` says that the ids decode to the same text."""
-    ranks = rank_file()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    return decoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
+    encoded = byte_bpe.encode(docs.select("doc_id", "lang", "source", "text"), rank_file(), decoded=True)
+    return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
                           (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("restored"))
 
 
