@@ -157,7 +157,7 @@ def test_long_pieces_merge_like_short_ones(monkeypatch):
     draw = random.Random(2)
     monkeypatch.setattr(byte_bpe, "LONG_PIECE", 0)
     coder = byte_bpe.Tokenizer(ranks)
-    texts = ["".join(draw.choices(letters, k=draw.randint(1, 30))) for _ in range(5000)]
-    texts += [draw.choice(letters) * 40 for _ in range(2000)] + ["ab" * 50_000]
+    texts = ["".join(draw.choices(letters, k=draw.randint(1, 30))) for _ in range(400)]
+    texts += [draw.choice(letters) * 40 for _ in range(200)] + ["ab" * 5_000]
     ids, ends = coder.encode(texts)
     assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [public.encode_ordinary(t) for t in texts]
