@@ -168,8 +168,9 @@ def write_delivery_files(lines: DataFrame, out_dir: str, line_sep: str = "\r\n")
 def stored_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """(delivery_id, path, content) of written delivery files. Contents are read only
     where that column is asked for."""
-    return spark.read.format("binaryFile").load(out_dir).select(
-        F.col("delivery_id").cast("bigint"), "path", "content")
+    # Taken from the path, since a folder without files has no partition column.
+    delivery_id = F.regexp_extract("path", "/delivery_id=([0-9]+)/", 1).cast("bigint")
+    return spark.read.format("binaryFile").load(out_dir).select(delivery_id.alias("delivery_id"), "path", "content")
 
 
 def compare_files(stored: DataFrame, lines: DataFrame, line_sep: str = "\r\n") -> DataFrame:

@@ -64,3 +64,23 @@ def dense_ids(df: DataFrame, key_cols: list[str], name: str, first_id: int = 1,
     out = b.join(F.broadcast(offsets), "_bucket").select(
         "*", (F.lit(first_id) + F.col("_n0") + F.row_number().over(inside) - 1).cast("long").alias(name))
     return out.drop("_bucket", "_n0")
+
+
+def number_all(df: DataFrame, order_cols: list[str], amount_col: str) -> DataFrame:
+    """Add ``seq`` (1, 2, ... over all rows, in any order that tells rows apart) and the running ``total``.
+
+    Rows are dealt out by ranges of the order columns. Each range's count and sum, one row
+    per task, give the next ranges their start. The numbered rows are stored, so a retry
+    can't deal them out differently.
+    """
+    ranged = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+              .withColumn("_at", F.monotonically_increasing_id()).withColumn("_range", F.shiftright("_at", 33))
+              .checkpoint())
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"), F.sum(amount_col).alias("_s"))
+    starts = starts.select("_range", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n0"),
+                           F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s0"))
+    inside = Window.partitionBy("_range").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.join(F.broadcast(starts), "_range").select(
+        *df.columns, (F.col("_n0") + F.col("_at") - F.col("_first") + 1).cast("long").alias("seq"),
+        (F.col("_s0") + F.sum(amount_col).over(inside)).cast("long").alias("total"))

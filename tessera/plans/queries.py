@@ -6,6 +6,8 @@ Each function takes a SparkSession and the folder holding the tables
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tessera.operators import parse as P
 from tessera.operators import profiles as PR
 from tessera.operators.joins import join_small
 from tessera.plans.inputs import Inputs
-from tessera.session import new_work_dir, work_root
+from tessera.session import new_database, new_work_dir, work_root
 from tessera.sources.layouts import column_name
 
 LINE_KEY = P.LINE_KEY
@@ -281,13 +283,17 @@ def repair_carrier_code(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _headers(inp: Inputs) -> DataFrame:
-    """Header per delivery, with the carrier's number and name (null when the
-    main carrier lacks either)."""
+    """Header of every delivery, see :func:`headers_of`."""
     recs = _selected(inp).select("delivery_id", D.lead_field(inp.layout, "panr").alias("panr"))
-    main = C.main_codes(recs).select("delivery_id", "panr")
-    carrier = C.lookup_codes(main, inp.table("carriers"), carriers_small=inp.is_small("carriers"))
-    dl = inp.table("deliveries").select(*D.DELIVERY_COLUMNS)
-    joined = carrier.join(dl, "delivery_id")
+    return headers_of(inp, C.main_codes(recs), inp.table("deliveries").select(*D.DELIVERY_COLUMNS))
+
+
+def headers_of(inp: Inputs, main: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Header per delivery, with the carrier's number and name (null when the
+    main carrier lacks either). ``main`` has each delivery's main code as ``panr``."""
+    carrier = C.lookup_codes(main.select("delivery_id", "panr"), inp.table("carriers"),
+                             carriers_small=inp.is_small("carriers"))
+    joined = carrier.join(deliveries, "delivery_id")
     ok = F.col("company_no").isNotNull() & F.col("short_name").isNotNull()
     header = D.header_line(F.col("company_no"), F.col("short_name"), F.col("order_date"),
                            F.col("accounting_month"), F.col("shipment_no"), F.col("delivery_no"))
@@ -450,7 +456,7 @@ def payment_start_changes(spark: SparkSession, root: str) -> DataFrame:
 
 # --- replacement values and conversion ---------------------------------------------
 
-def _settings(inp: Inputs, **kw):
+def convert_settings(inp: Inputs, **kw):
     from tessera.operators.convert import ConvertSettings
     from tessera.sources.layouts import IBAN_POOL_FIELD
     return ConvertSettings(iban_pool=list(inp.codes.codes(IBAN_POOL_FIELD) or ()),
@@ -463,7 +469,7 @@ def converted_records(inp: Inputs, **settings) -> DataFrame:
     from tessera.operators.convert import convert_records
     recs = delivery_records(inp)
     recs = recs.join(_main_and_allowed(inp), "delivery_id")
-    return convert_records(recs, inp.layout, inp.mapping, inp.codes, _settings(inp, **settings))
+    return convert_records(recs, inp.layout, inp.mapping, inp.codes, convert_settings(inp, **settings))
 
 
 def surrogate_id(spark: SparkSession, root: str) -> DataFrame:
@@ -535,7 +541,7 @@ def mask_iban(spark: SparkSession, root: str) -> DataFrame:
     recs = delivery_records(inp, numbered=False).where(F.col("S15_iban").isNotNull())
     staged = recs.select(*RECORD_KEY, fit(F.col("S15_iban"), row.width, row.pad_kind).alias("iban_old"))
     pool = list(inp.codes.codes(IBAN_POOL_FIELD) or ())
-    s = _settings(inp)
+    s = convert_settings(inp)
     return staged.select(*RECORD_KEY, "iban_old",
                          M.masked_iban(F.col("iban_old"), pool, s.seed, record_key(), row.width)
                          .alias("iban_new"))
@@ -546,7 +552,7 @@ def mask_addresses(spark: SparkSession, root: str) -> DataFrame:
     from tessera.operators import masking as M
     from tessera.operators.convert import ADDRESS_ROLES, record_key
     inp = Inputs(spark, root)
-    s = _settings(inp)
+    s = convert_settings(inp)
     recs = delivery_records(inp, numbered=False).where(F.col("fix_addresses"))
     staged = recs.select(*RECORD_KEY, *[c for c in recs.columns if c[:3] in ("S13", "S14", "SB7", "SB8", "SM7", "SM8")],
                          M.address_draw(s.address_pool, s.seed, record_key()).alias("_addr"))
@@ -643,13 +649,13 @@ def _catalog(inp: Inputs) -> DataFrame:
     return import_catalog(inp.table("test_sheets"))
 
 
-def import_test_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Test-case catalogue rows imported from the sheets and appended to a
-    stored catalogue; returns the rows of this import."""
-    cat = _catalog(Inputs(spark, root))
-    path = new_work_dir(spark, "catalogue")
-    cat.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+def import_test_catalog(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Test-case catalogue rows imported from the sheets and appended to the stored
+    catalogue ``table`` (by default a new one); returns the rows of this import. Sheets of
+    the same folder are the same import, so repeating it adds nothing."""
+    from tessera.operators.catalog import append_catalog
+    table = table or f"{new_database(spark, 'catalogue')}.test_cases"
+    return append_catalog(_catalog(Inputs(spark, root)), table, f"i{sha256(root.encode()).hexdigest()[:16]}")
 
 
 def match_test_cases(spark: SparkSession, root: str) -> DataFrame:
@@ -694,10 +700,8 @@ def load_record_files(spark: SparkSession, root: str) -> DataFrame:
     """Every arrival loaded as a run into a new store; per-run counts."""
     from tessera.operators import store as S
     inp = Inputs(spark, root)
-    store = new_work_dir(spark, "runs")
-    S.load_runs(inp.lines, inp.layout, store)
-    return S.read_store_table(spark, store, "runs").select(
-        "run_id", "file_name", "received_at", "lines", "segments", "rejected_lines")
+    runs = S.load_runs(inp.table("payment_lines"), inp.layout, S.create_store(spark, inp.layout))
+    return runs.select("run_id", "file_name", "received_at", "lines", "segments", "rejected_lines")
 
 
 def purge_run(spark: SparkSession, root: str, before: str = "2022-01-01 00:00:00") -> DataFrame:
@@ -705,11 +709,9 @@ def purge_run(spark: SparkSession, root: str, before: str = "2022-01-01 00:00:00
     remaining runs with their segment rows."""
     from tessera.operators import store as S
     inp = Inputs(spark, root)
-    store = new_work_dir(spark, "runs")
-    S.load_runs(inp.lines, inp.layout, store)
-    doomed = S.read_store_table(spark, store, "runs").where(
-        F.col("received_at") < F.to_timestamp(F.lit(before))).select("run_id")
-    S.purge_runs(spark, store, doomed)
+    store = S.create_store(spark, inp.layout)
+    runs = S.load_runs(inp.table("payment_lines"), inp.layout, store)
+    S.purge_runs(spark, store, runs.where(F.col("received_at") < F.to_timestamp(F.lit(before))))
     return S.run_segment_counts(spark, store)
 
 

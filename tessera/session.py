@@ -60,6 +60,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def new_database(spark: SparkSession, purpose: str) -> str:
+    """Create a database for stored tables in a folder of its own below :func:`work_root`."""
+    name = f"{purpose}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{work_root(spark)}/{name}'")
+    return name
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that local paths can be listed."""
     if path.startswith("file:"):
