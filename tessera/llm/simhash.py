@@ -129,6 +129,11 @@ def keep_one(documents: DataFrame, words_per_shingle: int = 3) -> DataFrame:
     one stays.
     """
     kept = (near_duplicates(documents, words_per_shingle).where("doc_id = component_id")
-            .select(F.col("doc_id").alias("__kept")).distinct())
-    named = documents.where("doc_id is not null").join(kept, F.col("doc_id") == F.col("__kept"), "left_semi")
-    return named.dropDuplicates(["doc_id"]).unionByName(documents.where("doc_id is null"))
+            .groupBy(F.col("doc_id").alias("__kept")).agg((F.count("*") > 1).alias("__repeated")).checkpoint())
+
+    def named(rows: DataFrame) -> DataFrame:
+        return documents.join(rows, F.col("doc_id") == F.col("__kept"), "left_semi")
+    # Only rows whose id repeats have to meet; the others, usually all, are kept as they are.
+    found = named(kept.where("not __repeated")).unionByName(documents.where("doc_id is null"))
+    repeated = kept.where("__repeated")
+    return found.unionByName(named(repeated).dropDuplicates(["doc_id"])) if repeated.take(1) else found

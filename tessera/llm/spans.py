@@ -84,6 +84,8 @@ def as_bytes(column: pa.Array) -> list[bytes]:
 def text_udf(function: Callable[[list[bytes]], pa.Array], returns: str):
     """A column function from whole texts; ``function`` gets them as UTF-8, null as empty."""
     def apply(texts: pa.Array) -> pa.Array:
+        # Workers live on between tasks; what the last batch took goes back to the system.
+        pa.default_memory_pool().release_unused()
         return function(as_bytes(texts))
     return F.arrow_udf(apply, returnType=returns)
 
