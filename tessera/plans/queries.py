@@ -282,10 +282,11 @@ def repair_carrier_code(spark: SparkSession, root: str) -> DataFrame:
     return joined.select(*RECORD_KEY, "panr_old", new.alias("panr_new"))
 
 
-def _headers(inp: Inputs) -> DataFrame:
+def _headers(inp: Inputs, deliveries: DataFrame | None = None) -> DataFrame:
     """Header of every delivery, see :func:`headers_of`."""
     recs = _selected(inp).select("delivery_id", D.lead_field(inp.layout, "panr").alias("panr"))
-    return headers_of(inp, C.main_codes(recs), inp.table("deliveries").select(*D.DELIVERY_COLUMNS))
+    deliveries = inp.table("deliveries") if deliveries is None else deliveries
+    return headers_of(inp, C.main_codes(recs), deliveries.select(*D.DELIVERY_COLUMNS))
 
 
 def headers_of(inp: Inputs, main: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -746,12 +747,26 @@ def convert_deliveries(spark: SparkSession, root: str, out_dir: str | None = Non
     """The whole conversion: converted records, delivery lines, wide export,
     crosswalk rows; with ``out_dir`` also the written files, the appended
     crosswalk and the manifest. Returns a dict of DataFrames."""
+    return _convert(Inputs(spark, root), out_dir)
+
+
+def convert_given(inp: Inputs, records: DataFrame, deliveries: DataFrame, out_dir: str) -> dict:
+    """As :func:`convert_deliveries`, for records that were selected elsewhere.
+
+    ``records``: lines with their parsed chain and the columns of their delivery.
+    """
+    own = Inputs(inp.spark, inp.root)
+    own.__dict__["_selection"] = _stored(records)
+    return _convert(own, out_dir, deliveries)
+
+
+def _convert(inp: Inputs, out_dir: str | None, deliveries: DataFrame | None = None) -> dict:
     from tessera.operators import crosswalk as X
     from tessera.operators.convert import wide_export
-    inp = Inputs(spark, root)
+    spark = inp.spark
     work_root(spark)
     conv = converted_records(inp).checkpoint()
-    heads = _headers(inp).where(F.col("header").isNotNull()).select("delivery_id", "header")
+    heads = _headers(inp, deliveries).where(F.col("header").isNotNull()).select("delivery_id", "header")
     tails = D.trailers(conv)
     lines = D.delivery_file_lines(conv, heads, tails)
     cross = conv.where(F.col("fix_ids")).select(
