@@ -17,7 +17,7 @@ from tessera.operators import delivery as D
 from tessera.operators import mapping as MP
 from tessera.operators import parse as P
 from tessera.operators import profiles as PR
-from tessera.operators.joins import join_small
+from tessera.operators.joins import fits_broadcast, join_small
 from tessera.plans.inputs import Inputs
 from tessera.session import new_database, new_work_dir, work_root
 from tessera.sources.layouts import column_name
@@ -203,15 +203,34 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def delivery_records(inp: Inputs, numbered: bool = True) -> DataFrame:
+def _numbered_lines(inp: Inputs) -> DataFrame:
+    """Selected records with amount, seq and running total, their parsed line packed as ``row``.
+
+    Records cross the network in this narrow form; fields are cut afterwards."""
+    row = F.struct("has_lead", "seg_keys", "seg_bodies", *[c for c in DELIVERY_KEEP if c not in LINE_KEY])
+    packed = _stored_selection(inp).withColumn("row", row)
+    amounts = D.with_amount(P.wide_from_parsed(packed, inp.layout, keep=["delivery_id", *LINE_KEY], extra=["row"]))
+    return D.number_records(amounts.select("delivery_id", *LINE_KEY, "amount_source", "amount", "row"))
+
+
+def delivery_records(inp: Inputs, numbered: bool = True, with_codes: bool = False) -> DataFrame:
     """Selected records per delivery in wide form with amount, target
-    presence flags, record length and (optionally) seq and running total."""
-    records = _stored_selection(inp) if numbered else _selected(inp)
-    wide = P.wide_from_parsed(records, inp.layout, keep=DELIVERY_KEEP)
-    wide = D.with_amount(wide)
+    presence flags, record length and (optionally) seq and running total.
+
+    ``with_codes`` adds the delivery's main carrier code and those it allows to numbered records."""
+    if numbered:
+        lines = _numbered_lines(inp)
+        found = ["amount_source", "amount", "seq", "total"]
+        if with_codes:
+            lines = join_small(lines, _main_and_allowed(inp), "delivery_id", known_small=inp.is_small("deliveries"))
+            found += ["main_panr", "allowed"]
+        # A generator, since the optimizer would unpack a plain struct before the exchange.
+        lines = lines.select(*LINE_KEY, *found, F.inline(F.array("row")))
+        wide = P.wide_from_parsed(lines, inp.layout, keep=DELIVERY_KEEP, extra=found)
+    else:
+        wide = D.with_amount(P.wide_from_parsed(_selected(inp), inp.layout, keep=DELIVERY_KEEP))
     wide = MP.with_presence(wide, inp.layout, inp.mapping)
-    wide = wide.withColumn("record_length", MP.record_length_column(inp.mapping))
-    return D.number_records(wide) if numbered else wide
+    return wide.withColumn("record_length", MP.record_length_column(inp.mapping))
 
 
 def select_delivery_records(spark: SparkSession, root: str) -> DataFrame:
@@ -468,8 +487,7 @@ def converted_records(inp: Inputs, **settings) -> DataFrame:
     """Every delivery record converted: target columns, ``line``, ``seq``,
     ``total``, original and new carrier code and case id."""
     from tessera.operators.convert import convert_records
-    recs = delivery_records(inp)
-    recs = recs.join(_main_and_allowed(inp), "delivery_id")
+    recs = delivery_records(inp, with_codes=True)
     return convert_records(recs, inp.layout, inp.mapping, inp.codes, convert_settings(inp, **settings))
 
 
@@ -577,8 +595,7 @@ def crosswalk_rows(inp: Inputs) -> DataFrame:
     """Old and new carrier code and case id of every record of deliveries
     that replace ids."""
     from tessera.operators import masking as M
-    recs = delivery_records(inp).where(F.col("fix_ids"))
-    recs = recs.join(_main_and_allowed(inp), "delivery_id")
+    recs = delivery_records(inp, with_codes=True).where(F.col("fix_ids"))
     has_11 = F.col("S11_anrede").isNotNull()
     panr_new = F.when(F.col("fix_carrier") & ~F.array_contains("allowed", F.col("SFT_panr")),
                       F.col("main_panr")).otherwise(F.col("SFT_panr"))
@@ -757,6 +774,7 @@ def convert_given(inp: Inputs, records: DataFrame, deliveries: DataFrame, out_di
     """
     own = Inputs(inp.spark, inp.root)
     own.__dict__["_selection"] = _stored(records)
+    own._small["deliveries"] = fits_broadcast(deliveries)
     return _convert(own, out_dir, deliveries)
 
 

@@ -72,3 +72,18 @@ def test_segment_walk_is_never_repeated_in_a_filter(spark, sf_small):
 
 def test_lead_fields_need_no_segment_walk(spark, sf_small):
     assert "regexp_extract_all" not in _plan(Q.carrier_month_profile(spark, sf_small))
+
+
+def _exchanges(node) -> list[int]:
+    """Columns that cross the network in each exchange of a physical plan."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return _exchanges(node.executedPlan())
+    own = [node.output().size()] if node.nodeName() in ("Exchange", "BroadcastExchange") else []
+    children = node.children()
+    return own + [n for i in range(children.size()) for n in _exchanges(children.apply(i))]
+
+
+def test_records_cross_the_network_before_their_fields_are_cut(spark, sf_small):
+    for name in ("render_records", "export_converted_wide", "generate_fields", "surrogate_id_intended"):
+        widths = _exchanges(getattr(Q, name)(spark, sf_small)._jdf.queryExecution().executedPlan())
+        assert widths and max(widths) <= 10, (name, widths)
