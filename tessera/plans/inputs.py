@@ -17,11 +17,14 @@ class Inputs:
     """Tables of one folder (``<root>/<name>.parquet``) and derived frames.
 
     Every derived frame is a lazy plan; nothing is computed until an action.
+    ``keywords`` adds keywords for the field mapping: from ``#name`` to SQL over the
+    columns of a delivery record.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keywords: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keywords = dict(keywords or {})
         self._small: dict[str, bool] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -33,7 +36,7 @@ class Inputs:
 
     @cached_property
     def mapping(self) -> FieldMapping:
-        return load_field_mapping(self.table("field_mapping"))
+        return load_field_mapping(self.table("field_mapping"), self.keywords)
 
     @cached_property
     def codes(self) -> CodeLists:

@@ -418,7 +418,7 @@ def generate_fields(spark: SparkSession, root: str) -> DataFrame:
     from tessera.operators.convert import ConvertSettings, keyword_value
     inp = Inputs(spark, root)
     recs = delivery_records(inp)
-    settings = ConvertSettings(iban_pool=[], address_pool=[])
+    settings = ConvertSettings(iban_pool=[], address_pool=[], keywords=inp.keywords)
     items = [F.when(MP.present(r.target_segment), F.struct(
         F.lit(r.row_no).alias("row_no"), F.lit(r.keyword).alias("keyword"),
         keyword_value(r, settings).alias("value")))
@@ -480,7 +480,7 @@ def convert_settings(inp: Inputs, **kw):
     from tessera.operators.convert import ConvertSettings
     from tessera.sources.layouts import IBAN_POOL_FIELD
     return ConvertSettings(iban_pool=list(inp.codes.codes(IBAN_POOL_FIELD) or ()),
-                           address_pool=inp.address_pool, **kw)
+                           address_pool=inp.address_pool, keywords=inp.keywords, **kw)
 
 
 def converted_records(inp: Inputs, **settings) -> DataFrame:
@@ -760,11 +760,12 @@ def split_delivery_batches(spark: SparkSession, root: str, max_records: int = D.
 SELECTION = "type 21 records of the delivery's source file without segments 71, 72 or 74"
 
 
-def convert_deliveries(spark: SparkSession, root: str, out_dir: str | None = None) -> dict:
+def convert_deliveries(spark: SparkSession, root: str, out_dir: str | None = None,
+                       keywords: dict[str, str] | None = None) -> dict:
     """The whole conversion: converted records, delivery lines, wide export,
     crosswalk rows; with ``out_dir`` also the written files, the appended
-    crosswalk and the manifest. Returns a dict of DataFrames."""
-    return _convert(Inputs(spark, root), out_dir)
+    crosswalk and the manifest. ``keywords``: see :class:`Inputs`. Returns a dict of DataFrames."""
+    return _convert(Inputs(spark, root, keywords), out_dir)
 
 
 def convert_given(inp: Inputs, records: DataFrame, deliveries: DataFrame, out_dir: str) -> dict:
@@ -772,7 +773,7 @@ def convert_given(inp: Inputs, records: DataFrame, deliveries: DataFrame, out_di
 
     ``records``: lines with their parsed chain and the columns of their delivery.
     """
-    own = Inputs(inp.spark, inp.root)
+    own = Inputs(inp.spark, inp.root, inp.keywords)
     own.__dict__["_selection"] = _stored(records)
     own._small["deliveries"] = fits_broadcast(deliveries)
     return _convert(own, out_dir, deliveries)

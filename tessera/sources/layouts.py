@@ -189,7 +189,8 @@ class FieldMapping:
         return sum(r.width for r in self.rows_of(segment))
 
 
-def field_mapping_from_rows(rows) -> FieldMapping:
+def field_mapping_from_rows(rows, own_keywords=()) -> FieldMapping:
+    """The mapping stated by table rows. ``own_keywords`` are allowed besides the known ones."""
     out = []
     for r in rows:
         d = r.asDict() if hasattr(r, "asDict") else dict(r)
@@ -206,13 +207,13 @@ def field_mapping_from_rows(rows) -> FieldMapping:
             raise ValueError(f"target field {m.label} is mapped twice")
         seen.add(key)
         kw = m.keyword
-        if kw is not None and kw not in KEYWORDS:
+        if kw is not None and kw not in KEYWORDS and kw not in own_keywords:
             raise ValueError(f"unknown keyword {kw} in mapping row {m.row_no}")
     return FieldMapping(tuple(out))
 
 
-def load_field_mapping(df: DataFrame) -> FieldMapping:
-    return field_mapping_from_rows(collect_config(df, "field mapping"))
+def load_field_mapping(df: DataFrame, own_keywords=()) -> FieldMapping:
+    return field_mapping_from_rows(collect_config(df, "field mapping"), own_keywords)
 
 
 @dataclass(frozen=True)

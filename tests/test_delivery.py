@@ -10,6 +10,7 @@ from tessera.operators.delivery import compare_files
 from tessera.plans import queries as Q
 from tessera.plans.inputs import Inputs
 from tessera.session import local_path, new_work_dir
+from tessera.sources.layouts import field_mapping_from_rows
 
 
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
@@ -111,3 +112,21 @@ def test_personal_data_left_equals_a_plain_search(spark, sf_small):
             expected[r.delivery_id, item] = (n + filled, left + (filled and value in r.line))
     got = {(r.delivery_id, r.item): (r.records, r.remaining) for r in Q.personal_data_left(spark, sf_small).collect()}
     assert got == expected
+
+
+def test_users_add_keywords_of_their_own(spark, sf_small):
+    # Made up for the test: one value is missing for every other record.
+    keywords = {"#evenNumber": "CASE WHEN seq % 2 = 0 THEN seq END", "#typeEnd": "substring(SFT_voat, 2, 1)"}
+    inp = Inputs(spark, sf_small, keywords)
+    table = [r.asDict() for r in inp.table("field_mapping").collect()]
+    for row in table:
+        if row["target_segment"] == "FT" and row["target_field"] in ("reserve", "plzkz"):
+            row["src_field"] = "#evenNumber" if row["target_field"] == "reserve" else "#typeEnd"
+    with pytest.raises(ValueError, match="unknown keyword"):
+        field_mapping_from_rows(table)
+    inp.__dict__["mapping"] = field_mapping_from_rows(table, keywords)
+    found = Q.converted_records(inp).select("seq", "TFT_reserve", "TFT_plzkz", "line", "record_length").collect()
+    assert found
+    for r in found:
+        assert r.TFT_reserve == (f"{r.seq:03}"[-3:] if r.seq % 2 == 0 else "000")
+        assert r.TFT_plzkz == "1" and len(r.line) == r.record_length
