@@ -744,6 +744,14 @@ def latest_record_per_case(spark: SparkSession, root: str) -> DataFrame:
     return S.upsert_case_state(spark, new_work_dir(spark, "case-state"), lead)
 
 
+def payment_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validity periods of each case's payment terms, from a new history of all files."""
+    from tessera.operators import history as H
+    table = H.create_history(spark)
+    H.add_to_history(Inputs(spark, root).wide, table)
+    return H.periods(spark.table(table))
+
+
 def split_delivery_batches(spark: SparkSession, root: str, max_records: int = D.MAX_SEQUENCE,
                            max_total: int = D.MAX_TOTAL) -> DataFrame:
     """Deliveries cut into consecutive batches that fit the 6-digit sequence

@@ -478,6 +478,28 @@ ranked AS (
 SELECT prnr, file_name, received_at, line_no, voat, panr FROM ranked WHERE rk = 1
 """
 
+PAYMENT_HISTORY_SQL = AMOUNTS_SQL + """,
+dated AS (
+    SELECT SFT_prnr AS prnr, strptime(substr(file_name, 6, 8), '%Y%m%d')::DATE AS file_date, SFT_voat AS voat,
+           SFT_panr AS panr, amount, S61_zlzr AS zlzr, S61_zlte AS zlte
+    FROM amounted WHERE SFT_prnr IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY SFT_prnr, substr(file_name, 6, 8)
+                               ORDER BY received_at DESC, file_name DESC, line_no DESC) = 1
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY prnr ORDER BY file_date)
+              - row_number() OVER (PARTITION BY prnr, voat, panr, amount, zlzr, zlte ORDER BY file_date) AS island
+    FROM dated
+),
+islands AS (
+    SELECT prnr, min(file_date) AS valid_from, voat, panr, amount, zlzr, zlte
+    FROM numbered GROUP BY prnr, voat, panr, amount, zlzr, zlte, island
+)
+SELECT prnr, valid_from, lead(valid_from) OVER (PARTITION BY prnr ORDER BY valid_from) AS valid_to,
+       voat, panr, amount, zlzr, zlte
+FROM islands
+"""
+
 COMPOSE_VIEW_SQL = SEGMENT_WALK_SQL + """,
 lead_rows AS (SELECT file_name, received_at, line_no, body FROM segs WHERE ordinal = 0),
 s11 AS (SELECT file_name, received_at, line_no, body FROM segs WHERE segment = '11'),
@@ -504,6 +526,7 @@ ORACLES.update({
     "repair_carrier_code": REPAIR_CARRIER_CODE_SQL,
     "delivery_header": DELIVERY_HEADER_SQL,
     "latest_record_per_case": LATEST_RECORD_PER_CASE_SQL,
+    "payment_history": PAYMENT_HISTORY_SQL,
     "compose_view": COMPOSE_VIEW_SQL,
 })
 
