@@ -119,27 +119,47 @@ def best_threshold(scores: np.ndarray, target: np.ndarray) -> float:
     return float((scores[order[best]] + below) / 2)
 
 
-def fit_chain(sets: list[np.ndarray], targets: dict[str, np.ndarray], features_per_category: int = 200) -> Chain:
-    """Train a chain on the feature sets of texts and 0/1 targets per category, in order."""
-    chosen = np.unique(np.concatenate([telling_features(sets, t, features_per_category) for t in targets.values()]))
+def presence(sets: list[np.ndarray], chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The column of each chosen feature (-1 for others), and which texts have it."""
     position = np.full(1 << FEATURE_BITS, -1, np.int32)
     position[chosen] = np.arange(len(chosen))
     inputs = np.zeros((len(sets), len(chosen)))
     for row, found in enumerate(sets):
         at = position[found]
         inputs[row, at[at >= 0]] = 1
+    return position, inputs
+
+
+def chosen_features(sets: list[np.ndarray], targets: list[np.ndarray], rows: np.ndarray, count: int) -> np.ndarray:
+    """The telling features of every category, judged by the given rows alone."""
+    known = [sets[i] for i in rows]
+    return np.unique(np.concatenate([telling_features(known, t[rows], count) for t in targets]))
+
+
+def unseen_chances(sets: list[np.ndarray], targets: list[np.ndarray], count: int) -> np.ndarray:
+    """Each text's probability per category, from models whose features and weights never saw its labels."""
     fold = np.arange(len(sets)) % FOLDS
-    weights, thresholds = [], []
-    for target in targets.values():
-        unseen = np.zeros(len(sets))
-        for k in range(FOLDS):
-            out = fold == k
-            if out.any() and not out.all():
-                part = fit_logistic(inputs[~out], target[~out])
-                unseen[out] = sigmoid(inputs[out] @ part[:-1] + part[-1])
-        weights.append(fit_logistic(inputs, target))
-        thresholds.append(best_threshold(unseen, target))
-        inputs = np.column_stack([inputs, unseen])
+    chances = np.zeros((len(sets), len(targets)))
+    parts = [(fold != k, fold == k) for k in range(min(FOLDS, len(sets)))]
+    # A single text has nothing to learn from.
+    designs = [presence(sets, chosen_features(sets, targets, np.flatnonzero(kept), count))[1] if kept.any() else None
+               for kept, _ in parts]
+    for category, target in enumerate(targets):
+        for (kept, out), design in zip(parts, designs):
+            if design is not None:
+                inputs = np.column_stack([design, chances[:, :category]])
+                weights = fit_logistic(inputs[kept], target[kept])
+                chances[out, category] = sigmoid(inputs[out] @ weights[:-1] + weights[-1])
+    return chances
+
+
+def fit_chain(sets: list[np.ndarray], targets: dict[str, np.ndarray], features_per_category: int = 200) -> Chain:
+    """Train a chain on the feature sets of texts and 0/1 targets per category, in order."""
+    values = list(targets.values())
+    unseen = unseen_chances(sets, values, features_per_category)
+    position, inputs = presence(sets, chosen_features(sets, values, np.arange(len(sets)), features_per_category))
+    weights = [fit_logistic(np.column_stack([inputs, unseen[:, :k]]), target) for k, target in enumerate(values)]
+    thresholds = [best_threshold(unseen[:, k], target) for k, target in enumerate(values)]
     return Chain(list(targets), position, weights, thresholds)
 
 

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.llm import language_id, quality_classifier, toxicity
@@ -65,3 +66,16 @@ def test_without_labels(odd_documents, no_documents, spark):
         odd_documents, quality_classifier.train(odd_documents, none)).collect()} == {0.5}
     assert language_id.train(no_documents) is None
     assert {r.lang_pred for r in language_id.identify(odd_documents, None).collect()} == {"und"}
+
+
+def test_unseen_chances_know_nothing_of_the_labels_they_predict():
+    # Made up for the test: features and labels have nothing to do with each other.
+    random = np.random.default_rng(5)
+    sets = [np.unique(random.integers(0, 5000, 60)) for _ in range(400)]
+    targets = [random.permutation(np.arange(400) % 2).astype(float) for _ in range(2)]
+    chances = toxicity.unseen_chances(sets, targets, 200)
+    for chance, target in zip(chances.T, targets):
+        higher = (chance[target == 1][:, None] > chance[target == 0]).mean()
+        assert 0.4 < higher < 0.6
+    one = toxicity.fit_chain(sets[:1], {"toxic": np.ones(1)})
+    assert one.probabilities(np.zeros((1, int(one.position.max()) + 1))).shape == (1, 1)
