@@ -159,7 +159,9 @@ def write_delivery_files(lines: DataFrame, out_dir: str, line_sep: str = "\r\n")
     partition column first, so the writer needs no second sort."""
     spark = lines.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (lines.repartition(n, "delivery_id").sortWithinPartitions("delivery_id", "line_no")
+    # An exchange by the plain column can be left out where the lines are a union of parts that are
+    # already dealt by it. Those parts may be dealt differently, which would give a delivery two files.
+    (lines.repartition(n, F.xxhash64("delivery_id")).sortWithinPartitions("delivery_id", "line_no")
      .select("delivery_id", encode_cp1252(F.col("line")).cast("string").alias("value"))
      .write.partitionBy("delivery_id").option("lineSep", line_sep).text(out_dir))
     return stored_files(spark, out_dir).select("delivery_id", "path")
@@ -179,8 +181,10 @@ def compare_files(stored: DataFrame, lines: DataFrame, line_sep: str = "\r\n") -
     One row per file: its lines, size and SHA-256, and at how many line positions file
     and ``lines`` differ, missing and extra lines included.
     """
-    pieces = F.split(decode_cp1252(F.col("content")), line_sep)
-    found = (stored.select("delivery_id", F.size(pieces).alias("_n"), F.posexplode(pieces).alias("_at", "found"))
+    # The size is taken before the lines are dealt out; beside them, each line would split its whole file again.
+    split = stored.select("delivery_id", F.split(decode_cp1252(F.col("content")), line_sep).alias("_pieces"))
+    found = (split.select("delivery_id", F.size("_pieces").alias("_n"), "_pieces")
+             .select("delivery_id", "_n", F.posexplode("_pieces").alias("_at", "found"))
              # After the last line end nothing follows; anything there is an extra line.
              .where("_at < _n - 1 or found != ''")
              .select("delivery_id", F.col("_at").cast("long").alias("line_no"), "found"))
