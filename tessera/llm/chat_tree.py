@@ -19,7 +19,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,17 +29,35 @@ START, STOP = "<|im_start|>", "<|im_end|>\n"
 LEARNED_ROLE = "assistant"
 PACK_CHARS = 32768
 PACK_CONVERSATIONS = 512
+# Conversations and packs taken from an Arrow batch at a time. As Python objects they need many
+# times their space in the batch, which holds thousands of either.
+CONVERSATIONS_AT_ONCE = 256
+PACKS_AT_ONCE = 16
 
 _control = "|".join(sorted({re.escape(c[0]) + r"\\*" + re.escape(c[1:]) for c in CONTROL_STRINGS}))
 _first = re.compile(rf"(?=({_control}))")
 _escaped = re.compile(rf"(?=({_control.replace(chr(92) * 2 + '*', chr(92) * 2 + '+')}))")
 
-TURN = "struct<begin:int,length:int,position:int,attends:array<struct<begin:int,end:int>>,loss:struct<begin:int,end:int>>"
-PACK_SCHEMA = (f"text string, position_ids array<int>, turns array<{TURN}>, "
+SPAN = pa.struct({"begin": pa.int32(), "end": pa.int32()})
+TURN = pa.struct({"begin": pa.int32(), "length": pa.int32(), "position": pa.int32(), "attends": pa.list_(SPAN),
+                  "loss": SPAN})
+PACK = pa.schema({"text": pa.string(), "position_ids": pa.list_(pa.int32()), "turns": pa.list_(TURN),
+                  "conversations": pa.list_(pa.struct({"conv_id": pa.int64(), "last_turn": pa.int32()}))})
+READ = pa.schema({"conv_id": pa.int64(), "formatted": pa.string(),
+                  "turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})), "learned": pa.list_(pa.string())})
+PACK_SCHEMA = ("text string, position_ids array<int>, turns array<struct<begin:int,length:int,position:int,"
+               "attends:array<struct<begin:int,end:int>>,loss:struct<begin:int,end:int>>>, "
                "conversations array<struct<conv_id:bigint,last_turn:int>>")
 READ_SCHEMA = "conv_id bigint, formatted string, turns array<struct<role:string,text:string>>, learned array<string>"
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[dict]]:
+    """The rows of Arrow batches, at most ``size`` at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, size):
+            yield batch.slice(start, size).to_pylist()
+
+
 def escape(text: str) -> str:
     """Put one more backslash after the first character of each control string."""
     places = [m.start() + 1 for m in _first.finditer(text)]
@@ -131,24 +149,25 @@ def pack(conversations: DataFrame, pack_chars: int = PACK_CHARS) -> DataFrame:
     conversation is cut: one longer than ``pack_chars`` has a pack of its own. Very
     many conversations with one beginning are spread over packs that repeat it.
     """
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = Pack()
-        for batch in batches:
+        for part in in_parts(batches, CONVERSATIONS_AT_ONCE):
             done = []
-            for conv_id, roles, texts in zip(batch["conv_id"], batch["role"], batch["text"]):
-                turns = [render(r, t) for r, t in zip(roles, texts)]
+            for row in part:
+                turns = [render(r, t) for r, t in zip(row["role"], row["text"])]
                 new = sum(len(t[0]) for t in turns[current.shared([t[0] for t in turns]):])
                 if current.members and (current.size + new > pack_chars
                                         or len(current.members) == PACK_CONVERSATIONS):
                     done.append(current.row())
                     current = Pack()
-                current.add(None if pd.isna(conv_id) else int(conv_id), turns, [r == LEARNED_ROLE for r in roles])
-            yield pd.DataFrame(done, columns=["text", "position_ids", "turns", "conversations"])
+                current.add(row["conv_id"], turns, [r == LEARNED_ROLE for r in row["role"]])
+            if done:
+                yield pa.RecordBatch.from_pylist(done, PACK)
         if current.members:
-            yield pd.DataFrame([current.row()])
+            yield pa.RecordBatch.from_pylist([current.row()], PACK)
 
     return (in_order(conversations).repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
-            .select("conv_id", "role", "text").mapInPandas(build, PACK_SCHEMA))
+            .select("conv_id", "role", "text").mapInArrow(build, PACK_SCHEMA))
 
 
 def read_back(packs: DataFrame) -> DataFrame:
@@ -157,20 +176,20 @@ def read_back(packs: DataFrame) -> DataFrame:
     ``formatted`` is the conversation as its last turn sees it, ``turns`` the original
     roles and texts, and ``learned`` the texts under the loss mask.
     """
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_parts(batches, PACKS_AT_ONCE):
             rows = []
-            for text, turns, members in zip(batch["text"], batch["turns"], batch["conversations"]):
+            for pack in part:
+                text, turns = pack["text"], pack["turns"]
                 begins = [t["begin"] for t in turns]
                 # Shared turns are read once for all conversations of the pack.
                 parsed = [dict(zip(("role", "text"), parse(text[t["begin"]:t["begin"] + t["length"]]))) for t in turns]
                 masked = [unescape(text[t["loss"]["begin"]:t["loss"]["end"]]) for t in turns]
-                for member in members:
+                for member in pack["conversations"]:
                     spans = [(s["begin"], s["end"]) for s in turns[member["last_turn"]]["attends"]]
                     seen = [i for a, b in spans for i in range(bisect_left(begins, a), bisect_left(begins, b))]
                     rows.append((member["conv_id"], "".join(text[a:b] for a, b in spans), [parsed[i] for i in seen],
                                  [masked[i] for i in seen if masked[i]]))
-            out = pd.DataFrame(rows, columns=["conv_id", "formatted", "turns", "learned"])
-            yield out.astype({"conv_id": "Int64"})
+            yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), READ)], schema=READ)
 
-    return packs.select("text", "turns", "conversations").mapInPandas(read, READ_SCHEMA)
+    return packs.select("text", "turns", "conversations").mapInArrow(read, READ_SCHEMA)

@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -54,6 +55,11 @@ def test_conversations_come_back_and_share_their_beginnings(spark):
     assert chat_tree.read_back(chat_tree.pack(table.limit(0))).count() == 0
 
 
+def test_batches_are_unpacked_in_small_parts():
+    batches = pa.table({"n": list(range(10))}).to_batches(max_chunksize=7)
+    assert [[r["n"] for r in part] for part in chat_tree.in_parts(batches, 3)] == [[0, 1, 2], [3, 4, 5], [6], [7, 8, 9]]
+
+
 def test_walks_equal_a_plain_walk():
     text = "".join(random.Random(3).choices("abcdefgh ", k=1500))
     symbol = {c: 1 + ((ord(c) * 0x9E3779B97F4A7C15 % 2**64) >> 40) % 255 for c in set(text)}
