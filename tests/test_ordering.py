@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from tessera.operators.batches import split_batches
+from tessera.operators.batches import next_starts, split_batches
 from tessera.operators.ordering import dense_ids, number_in_order
 
 
@@ -76,3 +76,11 @@ def test_split_batches(spark, limits):
     df = spark.createDataFrame(rows, SCHEMA)
     got = sorted(tuple(r) for r in split_batches(df, *limits).collect())
     assert got == _brute_batches(rows, *limits)
+
+
+def test_batches_need_no_window_over_all_later_rows(spark):
+    recs = spark.createDataFrame([(1, 1, 5, 5, 2), (1, 2, 5, 10, 2)], "delivery_id long, pos long, amount long, ptotal long, n long")
+    following = next_starts(recs, 10, 7)
+    # Such a window is computed anew for each row, so its time grows with the square of the rows.
+    assert "unboundedfollowing" not in following._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert sorted(map(tuple, following.collect())) == [(1, 1, 2), (1, 2, 3), (1, 3, 3)]
