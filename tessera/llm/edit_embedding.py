@@ -34,6 +34,8 @@ BANDS = 16
 BAND_SAMPLES = 8
 PART_SAMPLES = 4
 CROWD = 16
+# Nodes of a crowded bucket that are compared with as many others at a time.
+BLOCK = 16 * CROWD
 # Bytes of text whose walks run side by side.
 SLICE = 1 << 23
 
@@ -157,28 +159,84 @@ def bands(mark: Column) -> Column:
     return F.arrow_udf(apply, returnType="array<struct<bucket:bigint,part:bigint>>")(mark)
 
 
+def verified(pairs: DataFrame, marks: DataFrame, least: float) -> DataFrame:
+    """The pairs ``a``, ``b`` of ``node`` whose fingerprints have a likeness of ``least`` or more."""
+    return (pairs.join(marks.toDF("a", "one"), "a").join(marks.toDF("b", "other"), "b")
+            .where(compare(F.col("one"), F.col("other")) >= least).select("a", "b"))
+
+
+def links_between(one: Column, other: Column, least: float) -> Column:
+    """Links between two lists of ``node``, ``root`` and binary ``mark``: as few as join all near ones."""
+    def matrix(marks: list[bytes], length: int) -> np.ndarray:
+        return np.frombuffer(b"".join(m.ljust(length, b"\0") for m in marks), np.uint8).reshape(-1, length)
+
+    def top(joined: dict[int, int], root: int) -> int:
+        while root in joined:
+            root = joined[root]
+        return root
+
+    def link(left: list[dict], right: list[dict]) -> list[dict]:
+        length = max(len(m["mark"]) for m in left + right)
+        a, b = (matrix([m["mark"] for m in side], length) for side in (left, right))
+        sums = np.concatenate([[0.0], np.cumsum(WEIGHTS[:length])])
+        roots, sizes, found = np.array([m["root"] for m in right]), np.count_nonzero(b, axis=1), []
+        joined: dict[int, int] = {}
+        for member, row in zip(left, a):
+            # Fingerprints hold no zeros; those that fill up the shorter ones count for nothing.
+            same = ((b == row) & (row > 0)) @ WEIGHTS[:length]
+            near = same >= least * sums[np.maximum(sizes, np.count_nonzero(row))]
+            for i in np.flatnonzero(near & (roots != member["root"])).tolist():
+                one, other = top(joined, member["root"]), top(joined, right[i]["root"])
+                if one != other:
+                    joined[one] = other
+                    found.append({"a": member["node"], "b": right[i]["node"]})
+        return found
+
+    def apply(ones: pa.Array, others: pa.Array) -> pa.Array:
+        links = [link(a.as_py(), b.as_py()) for a, b in zip(ones, others)]
+        return pa.array(links, pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64()})))
+    return F.arrow_udf(apply, returnType="array<struct<a:bigint,b:bigint>>")(one, other)
+
+
+def in_buckets(marks: DataFrame) -> DataFrame:
+    """``bucket`` and ``node`` where buckets have several nodes, with their ``size`` and ``first`` node."""
+    cells = marks.select("node", F.inline(bands(F.col("fingerprint")))).select("bucket", "node")
+    sizes = cells.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1")
+    return cells.join(sizes, "bucket")
+
+
+def first_pairs(shared: DataFrame) -> DataFrame:
+    return shared.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+
+
 def candidates(marks: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of ``node`` whose distinct ``fingerprint`` share a bucket.
+    """Pairs ``a`` < ``b`` of each ``node`` with the smallest one of each bucket that it is in."""
+    return first_pairs(in_buckets(marks))
+
+
+def near_links(marks: DataFrame, least: float) -> DataFrame:
+    """Links ``a``, ``b`` that join all ``node`` which near fingerprints in shared buckets join.
 
-    A bucket of more than ``CROWD`` is split by further samples, and each of its nodes
-    also meets one that stands for the bucket. The same holds for a part that is still
-    crowded. So pairs grow with the number of nodes, not with its square, and a large
-    group of near texts stays connected over those that stand for its many buckets.
+    First each node meets the smallest one of its buckets, which joins most of a group of near
+    texts by few links. Where a bucket still holds nodes of several groups, all its nodes
+    of different groups are compared, in blocks of about ``BLOCK``. So no pair that shares
+    a bucket is left out unless its nodes are joined already.
     """
-    def sized(cells: DataFrame) -> DataFrame:
-        first = F.min_by("node", F.xxhash64("bucket", "node")).alias("first")
-        sizes = cells.groupBy("bucket").agg(F.count("*").alias("size"), first).where("size > 1")
-        return cells.join(sizes, "bucket").checkpoint()
-
-    whole = sized(marks.select("node", F.inline(bands(F.col("fingerprint")))))
-    crowded = whole.where(F.col("size") > CROWD)
-    parts = sized(crowded.select("node", F.xxhash64("bucket", "part").alias("bucket")))
-    both = whole.drop("part").unionByName(parts)
-    groups = both.where(F.col("size") <= CROWD).groupBy("bucket").agg(F.collect_list("node").alias("nodes"))
-    pairs = groups.select(F.explode("nodes").alias("a"), "nodes").select("a", F.explode("nodes").alias("b")).where("a < b")
-    stars = both.where((F.col("size") > CROWD) & (F.col("node") != F.col("first"))).select(
-        F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b"))
-    return pairs.union(stars).distinct()
+    shared = in_buckets(marks).checkpoint()
+    links = verified(first_pairs(shared), marks, least).checkpoint()
+    # Two nodes have met by now.
+    rooted = shared.where("size > 2").join(connected_components(links), "node", "left").select(
+        "bucket", "node", F.coalesce("root", "node").alias("root"),
+        F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)).alias("block"))
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    blocks = (rooted.join(mixed.select("bucket"), "bucket").join(marks, "node").groupBy("bucket", "block")
+              .agg(F.collect_list(F.struct("node", "root", F.unhex("fingerprint").alias("mark"))).alias("members"),
+                   F.min("root").alias("low"), F.max("root").alias("high")))
+    others = blocks.toDF("bucket", "other_block", "others", "other_low", "other_high")
+    differ = "block <= other_block AND least(low, other_low) < greatest(high, other_high)"
+    rest = blocks.join(others, "bucket").where(differ).select(
+        F.inline(links_between(F.col("members"), F.col("others"), least)))
+    return links.union(rest)
 
 
 def near_groups(documents: DataFrame, least: float = 0.8) -> DataFrame:
@@ -186,14 +244,13 @@ def near_groups(documents: DataFrame, least: float = 0.8) -> DataFrame:
 
     Texts are near if their fingerprints have a likeness of ``least`` or more, or if a
     chain of such texts joins them. ``documents`` has ``doc_id`` and ``fingerprint``.
-    Candidates come from shared buckets and each is verified; equal fingerprints count once.
+    Texts meet in shared buckets of any size; equal fingerprints count once.
     """
     work_root(documents.sparkSession)
     named = documents.withColumn("node", F.xxhash64("fingerprint"))
     distinct = named.groupBy("node").agg(F.first("fingerprint").alias("fingerprint"), F.min("doc_id").alias("first_id"))
     marks = distinct.select("node", "fingerprint")
-    links = (candidates(marks).join(marks.toDF("a", "one"), "a").join(marks.toDF("b", "other"), "b")
-             .where(compare(F.col("one"), F.col("other")) >= least).select("a", "b"))
+    links = near_links(marks, least)
     rooted = (distinct.select("node", "first_id").join(connected_components(links), "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("near_id"))

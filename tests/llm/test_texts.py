@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
@@ -125,6 +126,23 @@ def test_near_texts_of_a_corpus_are_grouped(spark, odd_documents, no_documents):
         assert edit_embedding.near_groups(marked).count() == documents.count()
 
 
+def test_near_texts_meet_in_crowded_buckets(spark):
+    # Made-up fingerprints: all share each bucket, and each is near only to the one that follows it in its pair.
+    pick = np.random.default_rng(4)
+    shared = pick.integers(1, 256, 320, dtype=np.uint8)
+    marks = []
+    for _ in range(200):
+        own = shared.copy()
+        own[:256] = pick.integers(1, 256, 256)
+        # The last range decides the buckets and half of the likeness.
+        twin = own.copy()
+        twin[:64] = pick.integers(1, 256, 64)
+        marks += [own.tobytes().hex(), twin.tobytes().hex()]
+    table = spark.createDataFrame(list(enumerate(marks)), "doc_id bigint, fingerprint string")
+    found = {r.doc_id: r.near_id for r in edit_embedding.near_groups(table).collect()}
+    assert found == {i: i - i % 2 for i in range(len(marks))}
+
+
 def test_probabilities_equal_a_plain_model(odd_documents, no_documents):
     model = kneser_ney.train(odd_documents, shards=3)
     split = [(r.text or "").encode().lower().split() + [None] for r in odd_documents.collect()]
