@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.spans import mix, slices
-from tessera.session import work_root
+from tessera.session import shuffles_removed, work_root
 
 STRIDE = 1024
 SAMPLES = 32
@@ -250,8 +250,10 @@ def near_groups(documents: DataFrame, least: float = 0.8) -> DataFrame:
     named = documents.withColumn("node", F.xxhash64("fingerprint"))
     distinct = named.groupBy("node").agg(F.first("fingerprint").alias("fingerprint"), F.min("doc_id").alias("first_id"))
     marks = distinct.select("node", "fingerprint")
-    links = near_links(marks, least)
-    rooted = (distinct.select("node", "first_id").join(connected_components(links), "node", "left")
+    # All steps up to the roots store what they find.
+    with shuffles_removed(documents.sparkSession):
+        roots = connected_components(near_links(marks, least))
+    rooted = (distinct.select("node", "first_id").join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("near_id"))
     return named.join(rooted.join(smallest, "root").select("node", "near_id"), "node").drop("node")

@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tessera.llm import byte_bpe, chat_tree, edit_embedding, kneser_ney
+from tessera.session import shuffles_removed
 
 
 def test_ids_equal_the_public_encoder_and_decode_exactly(odd_documents, no_documents):
@@ -185,3 +186,12 @@ def test_long_pieces_merge_like_short_ones(monkeypatch):
     texts += [draw.choice(letters) * 40 for _ in range(200)] + ["ab" * 5_000]
     ids, ends = coder.encode(texts)
     assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [public.encode_ordinary(t) for t in texts]
+
+
+def test_stored_steps_outlive_their_shuffles(spark, tmp_path):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    with shuffles_removed(spark):
+        assert spark.conf.get(setting) == "true"
+        stored = spark.range(100).repartition(3, "id").checkpoint()
+    assert stored.count() == 100 and spark.conf.get(setting) == before
